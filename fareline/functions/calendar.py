@@ -60,3 +60,16 @@ def hour_start(ts: Column | str) -> Column:
     """The wall-clock time truncated to the hour, staying TIMESTAMP_NTZ."""
     t = _col(ts)
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 on the wall clock, as bigint.
+
+    Built from calendar fields, so no time zone (and no daylight-saving gap)
+    is involved.
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    whole = days * 86_400 + F.hour(t).cast("long") * 3600 + F.minute(t).cast("long") * 60
+    seconds = F.extract(F.lit("SECOND"), t)  # decimal(8,6): seconds with fraction
+    return whole * 1_000_000 + (seconds * 1_000_000).cast("long")

@@ -10,15 +10,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.operators import analytics, cleanse, dedupe, enrich
-from fareline.plans.tables import TripTables
+from fareline.operators import analytics, audit, cleanse, dedupe, enrich, exploration, graph, jitter
+from fareline.operators import quality as q
+from fareline.plans import build, checks
+from fareline.plans.tables import TripInputs, TripTables
+from fareline.sources import snapshots
 from fareline.sources.warehouse import Warehouse
 
+MART_NAMES = ("trips_by_time", "revenue_by_pickup_zone", "payment_type_behavior", "tip_rate_by_time")
+
 
 def _tables(spark: SparkSession, folder: str) -> TripTables:
     return TripTables.in_folder(spark, folder)
 
 
+def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    return Warehouse.for_inputs(spark, folder)
+
+
+def _marts(t: TripTables) -> dict[str, DataFrame]:
+    return {name: getattr(t, name) for name in MART_NAMES}
+
+
 # Staging ------------------------------------------------------------------
 
 def staged_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +65,7 @@ def valid_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def trips_cleansed(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed records, written to the warehouse as the silver cleansed table."""
-    return Warehouse.in_session(spark).write(_tables(spark, folder).cleansed, "trips_cleansed")
+    return _warehouse(spark, folder).write(_tables(spark, folder).cleansed, "trips_cleansed")
 
 
 def suspect_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +76,7 @@ def suspect_trips(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Records cleansing drops, with their reason, written to a quarantine table."""
     t = _tables(spark, folder)
-    return Warehouse.in_session(spark).write(
+    return _warehouse(spark, folder).write(
         cleanse.rejected_trip_rows(t.staged_trips, t.cfg), "quarantine_trip_rows"
     )
 
@@ -80,12 +93,12 @@ def suspect_share_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
 # Deduplication and enrichment --------------------------------------------
 
 def trips_deduped(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse.in_session(spark).write(_tables(spark, folder).deduped, "trips_deduped")
+    return _warehouse(spark, folder).write(_tables(spark, folder).deduped, "trips_deduped")
 
 
 def dedupe_discards(spark: SparkSession, folder: str) -> DataFrame:
     """Records deduplication drops, written to an audit table."""
-    return Warehouse.in_session(spark).write(
+    return _warehouse(spark, folder).write(
         dedupe.dedupe_discards(_tables(spark, folder).cleansed), "dedupe_discards"
     )
 
@@ -109,41 +122,41 @@ def airport_trip_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trips_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse.in_session(spark).write(_tables(spark, folder).enriched, "trips_enriched")
+    return _warehouse(spark, folder).write(_tables(spark, folder).enriched, "trips_enriched")
 
 
 def fct_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse.in_session(spark).write(_tables(spark, folder).fct, "fct_trips")
+    return _warehouse(spark, folder).write(_tables(spark, folder).fct, "fct_trips")
 
 
 # Dimensions and marts -----------------------------------------------------
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse.in_session(spark).write(_tables(spark, folder).dim_date, "dim_date")
+    return _warehouse(spark, folder).write(_tables(spark, folder).dim_date, "dim_date")
 
 
 def dim_zone(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse.in_session(spark).write(_tables(spark, folder).dim_zone, "dim_zone")
+    return _warehouse(spark, folder).write(_tables(spark, folder).dim_zone, "dim_zone")
 
 
 def trips_by_time(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse.in_session(spark).write(_tables(spark, folder).trips_by_time, "trips_by_time")
+    return _warehouse(spark, folder).write(_tables(spark, folder).trips_by_time, "trips_by_time")
 
 
 def revenue_by_pickup_zone(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse.in_session(spark).write(
+    return _warehouse(spark, folder).write(
         _tables(spark, folder).revenue_by_pickup_zone, "revenue_by_pickup_zone"
     )
 
 
 def payment_type_behavior(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse.in_session(spark).write(
+    return _warehouse(spark, folder).write(
         _tables(spark, folder).payment_type_behavior, "payment_type_behavior"
     )
 
 
 def tip_rate_by_time(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse.in_session(spark).write(_tables(spark, folder).tip_rate_by_time, "tip_rate_by_time")
+    return _warehouse(spark, folder).write(_tables(spark, folder).tip_rate_by_time, "tip_rate_by_time")
 
 
 # Dashboard answers ------------------------------------------------------------
@@ -228,3 +241,127 @@ def daily_borough_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_seven_day_volume(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return analytics.rolling_seven_day_volume(t.dim_date, t.fct)
+
+
+# Data-quality checks ----------------------------------------------------------
+
+def required_column_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    return q.required_column_nulls(_tables(spark, folder).staged_trips)
+
+
+def accepted_value_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return q.accepted_value_violations(_tables(spark, folder).staged_trips)
+
+
+def out_of_range_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return q.out_of_range_timestamps(t.staged_trips, t.cfg)
+
+
+def accepted_range_violations(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return q.accepted_range_violations(t.cleansed, t.cfg)
+
+
+def lookup_key_checks(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return q.lookup_key_checks(t.staged_zones, t.staged_payment_types, t.staged_rate_codes,
+                               t.dim_zone, t.dim_date)
+
+
+def trip_key_checks(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return q.trip_key_checks(t.deduped, t.enriched, t.fct)
+
+
+def mart_key_checks(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return q.mart_key_checks(t.revenue_by_pickup_zone, t.dim_zone, t.payment_type_behavior,
+                             t.staged_payment_types, t.cfg)
+
+
+def orphan_zone_references(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return q.orphan_zone_references(t.fct, t.dim_zone, t.cfg)
+
+
+def negative_revenue_trips(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return q.negative_revenue_trips(t.fct, t.cfg)
+
+
+def pickup_not_before_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+    return q.pickup_not_before_dropoff(_tables(spark, folder).fct)
+
+
+def zero_tip_card_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return q.zero_tip_card_share(t.fct, t.cfg)
+
+
+def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return q.mart_reconciliation(t.fct, _marts(t))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole check suite as one table with a pass, warn or error status per check."""
+    return checks.quality_report(_tables(spark, folder))
+
+
+# Builds, snapshots and serving ------------------------------------------------
+
+def full_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every trip table from the raw files with checks gating publication."""
+    return build.full_build(spark, TripInputs.in_folder(folder), _warehouse(spark, folder))
+
+
+def export_mart_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the four marts as Parquet snapshots under the warehouse's snapshot folder."""
+    out = _warehouse(spark, folder).path("snapshots")
+    return snapshots.export_marts(spark, _marts(_tables(spark, folder)), out)
+
+
+def read_mart_with_fallback(spark: SparkSession, folder: str, mart: str = "trips_by_time") -> DataFrame:
+    """Serve a mart from the warehouse when it was written there, else from its snapshot."""
+    wh = _warehouse(spark, folder)
+    snap = wh.path("snapshots")
+    if not wh.exists(mart) and not Warehouse(spark, snap).exists(mart):
+        snapshots.export_marts(spark, {mart: getattr(_tables(spark, folder), mart)}, snap)
+    return snapshots.read_mart(spark, mart, wh, snap)
+
+
+# Exploration, audit and graph ------------------------------------------------------
+
+def file_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return audit.file_load_summary(t.staged_trips, t.deduped, t.cfg)
+
+
+def approx_distinct_routes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return exploration.approx_distinct_routes_by_day(_tables(spark, folder).fct)
+
+
+def approx_fare_quantiles_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    return exploration.approx_fare_quantiles_by_zone(_tables(spark, folder).fct)
+
+
+def approx_duration_quantiles_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return exploration.approx_duration_quantiles_by_hour(_tables(spark, folder).fct)
+
+
+def top_routes_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    return exploration.top_routes_heavy_hitters(_tables(spark, folder).fct)
+
+
+def trip_sample_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    return exploration.trip_sample_by_payment(_tables(spark, folder).fct)
+
+
+def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted PageRank of zones over the fact's trips (the fact is written once first)."""
+    return graph.zone_flow_rank(fct_trips(spark, folder))
+
+
+def jitter_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return jitter.jitter_duplicate_clusters(fct_trips(spark, folder))

@@ -422,3 +422,158 @@ TRIP_COUNT_HEATMAP_SQL = _q(
     _heatmap("observed", "trip_count", "BIGINT") + "\nUNION ALL\n"
     + _heatmap("card", "cc_trip_count", "BIGINT")
 )
+
+REQUIRED_COLUMN_NULLS_SQL = _q(" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM staged_trips"
+    for c in ("vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id",
+              "dropoff_location_id")
+))
+ACCEPTED_VALUE_VIOLATIONS_SQL = _q(" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS row_count "
+    f"FROM staged_trips WHERE {c} IS NOT NULL AND {c} NOT IN ({vals}) GROUP BY 1, 2"
+    for c, vals in (
+        ("vendor_id", "1, 2, 6, 7"),
+        ("rate_code_id", "1, 2, 3, 4, 5, 6, 99"),
+        ("store_and_fwd_flag", "'Y', 'N'"),
+        ("payment_type", "0, 1, 2, 3, 4, 5, 6"),
+    )
+))
+OUT_OF_RANGE_TIMESTAMPS_SQL = _q(" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} < {_WINDOW[0]} OR {c} > {_WINDOW[1]}) "
+    f"AS violating_rows FROM staged_trips"
+    for c in ("pickup_datetime", "dropoff_datetime")
+))
+ACCEPTED_RANGE_VIOLATIONS_SQL = _q(" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} < {lo} OR {c} > {hi}) "
+    f"AS violating_rows FROM cleansed"
+    for c, lo, hi in (("trip_distance_miles", 0, 100), ("fare_amount_usd", 0, 1000),
+                      ("passenger_count", 0, 8))
+))
+
+
+def _key_check_sql(table: str, column: str, source: str | None = None) -> str:
+    src = source or table
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, 'not_null' AS check_name, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS failures FROM {src} "
+        f"UNION ALL SELECT '{table}', '{column}', 'unique', count(*) FROM "
+        f"(SELECT {column} FROM {src} WHERE {column} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"
+    )
+
+
+def _not_null_sql(table: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, 'not_null' AS check_name, "
+            f"count(*) FILTER (WHERE {column} IS NULL) AS failures FROM {table}")
+
+
+LOOKUP_KEY_CHECKS_SQL = _q(" UNION ALL ".join([
+    _key_check_sql("staged_zones", "location_id"),
+    _key_check_sql("staged_payment_types", "payment_type"),
+    _key_check_sql("staged_rate_codes", "rate_code_id"),
+    _key_check_sql("dim_zone", "zone_key"),
+    _key_check_sql("dim_zone", "location_id"),
+    _key_check_sql("dim_date", "date_day"),
+    _not_null_sql("staged_zones", "borough"),
+    _not_null_sql("staged_payment_types", "payment_type_label"),
+    _not_null_sql("staged_rate_codes", "rate_code_label"),
+]))
+TRIP_KEY_CHECKS_SQL = _q(
+    "SELECT table_name, check_name, failures FROM ("
+    + " UNION ALL ".join(
+        _key_check_sql(name, "trip_surrogate_id", src)
+        for name, src in (("trips_deduped", "deduped"), ("trips_enriched", "enriched"), ("fct_trips", "fct"))
+    ) + ")"
+)
+MART_KEY_CHECKS_SQL = _q(" UNION ALL ".join([
+    _key_check_sql("revenue_by_pickup_zone", "pickup_location_id"),
+    "SELECT 'revenue_by_pickup_zone', 'pickup_location_id', 'relationships', count(*) "
+    "FROM revenue_by_pickup_zone WHERE pickup_location_id IS NOT NULL "
+    "AND pickup_location_id NOT IN (SELECT location_id FROM dim_zone WHERE location_id IS NOT NULL)",
+    _key_check_sql("payment_type_behavior", "payment_type"),
+    "SELECT 'payment_type_behavior', 'payment_type', 'relationships', count(*) "
+    "FROM payment_type_behavior WHERE payment_type IS NOT NULL "
+    "AND payment_type NOT IN (SELECT payment_type FROM staged_payment_types WHERE payment_type IS NOT NULL)",
+]))
+ORPHAN_ZONE_REFERENCES_SQL = _q(" UNION ALL ".join(
+    f"SELECT '{role}' AS role, {col} AS location_id, count(*) AS row_count FROM fct "
+    f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT location_id FROM dim_zone "
+    f"WHERE location_id IS NOT NULL) GROUP BY 1, 2"
+    for role, col in (("pickup", "pickup_location_id"), ("dropoff", "dropoff_location_id"))
+))
+NEGATIVE_REVENUE_TRIPS_SQL = _q(f"""
+SELECT {KEY}, payment_type, fare_amount_usd, tip_amount_usd, tolls_amount_usd, total_amount_usd
+FROM fct WHERE total_amount_usd < 0 AND payment_type NOT IN (3, 4, 6)
+""")
+PICKUP_NOT_BEFORE_DROPOFF_SQL = _q(f"SELECT {KEY} FROM fct WHERE pickup_datetime >= dropoff_datetime")
+ZERO_TIP_CARD_SHARE_SQL = _q("""
+SELECT * FROM (
+    SELECT count(*) AS total_cc_trips, count(*) FILTER (WHERE tip_amount_usd = 0) AS zero_tip_cc_trips
+    FROM fct WHERE payment_type = 1
+) WHERE zero_tip_cc_trips > 0.15 * total_cc_trips
+""")
+KEY_COLLISIONS_SQL = _q(f"SELECT {KEY}, count(*) AS row_count FROM cleansed GROUP BY ALL HAVING count(*) > 1")
+MART_RECONCILIATION_SQL = _q("""
+SELECT m.mart_name, m.n AS mart_trip_count, e.n AS expected_trip_count, m.n = e.n AS matches
+FROM (
+    SELECT 'trips_by_time' AS mart_name, CAST(sum(trip_count) AS BIGINT) AS n FROM trips_by_time
+    UNION ALL SELECT 'revenue_by_pickup_zone', CAST(sum(trip_count) AS BIGINT) FROM revenue_by_pickup_zone
+    UNION ALL SELECT 'payment_type_behavior', CAST(sum(trip_count) AS BIGINT) FROM payment_type_behavior
+    UNION ALL SELECT 'tip_rate_by_time', CAST(sum(trip_count) AS BIGINT) FROM tip_rate_by_time
+) m JOIN (
+    SELECT 'trips_by_time' AS mart_name, count(*) AS n FROM fct
+    UNION ALL SELECT 'revenue_by_pickup_zone', count(*) FROM fct
+    UNION ALL SELECT 'payment_type_behavior', count(*) FROM fct
+    UNION ALL SELECT 'tip_rate_by_time', count(*) FROM fct WHERE NOT is_cash_tip_unobservable
+) e USING (mart_name)
+""")
+REJECTED_TRIP_ROWS_SQL = _q(f"""
+SELECT {STAGED_COLUMNS},
+    CASE
+        WHEN NOT coalesce({_IN_WINDOW}, false) THEN 'outside_window'
+        WHEN NOT coalesce(trip_distance_miles >= 0, false) THEN 'bad_distance'
+        WHEN NOT coalesce(fare_amount_usd >= -10.00, false) THEN 'fare_below_floor'
+        ELSE 'dropoff_not_after_pickup'
+    END AS reason
+FROM staged_trips WHERE NOT coalesce({_IN_WINDOW} AND {_VALID}, false)
+""")
+DEDUPE_DISCARDS_SQL = _q(f"""
+SELECT {STAGED_COLUMNS}, is_suspect_row,
+    first_value(source_filename) OVER (PARTITION BY {KEY} ORDER BY {_WINNER_ORDER}) AS kept_source_filename
+FROM ranked QUALIFY rn > 1
+""")
+CLEANSING_DROP_RATE_SQL = _q("""
+SELECT s.n AS staged_rows, c.n AS cleansed_rows, s.n - c.n AS dropped_rows,
+    CASE WHEN s.n > 0 THEN (s.n - c.n) * 100.0 / s.n END AS dropped_pct
+FROM (SELECT count(*) AS n FROM staged_trips) s, (SELECT count(*) AS n FROM cleansed) c
+""")
+FILE_LOAD_SUMMARY_SQL = _q(f"""
+SELECT s.source_filename, s.raw_rows, s.out_of_window_rows, s.invalid_rows, s.cleansed_rows,
+    s.suspect_rows, coalesce(d.deduped_rows, 0) AS deduped_rows, coalesce(d.fact_rows, 0) AS fact_rows
+FROM (
+    SELECT source_filename, count(*) AS raw_rows,
+        count(*) FILTER (WHERE NOT coalesce({_IN_WINDOW}, false)) AS out_of_window_rows,
+        count(*) FILTER (WHERE coalesce({_IN_WINDOW}, false) AND NOT coalesce({_VALID}, false)) AS invalid_rows,
+        count(*) FILTER (WHERE coalesce({_IN_WINDOW} AND {_VALID}, false)) AS cleansed_rows,
+        count(*) FILTER (WHERE coalesce({_IN_WINDOW} AND {_VALID}, false) AND {_SUSPECT}) AS suspect_rows
+    FROM staged_trips GROUP BY 1
+) s LEFT JOIN (
+    SELECT source_filename, count(*) AS deduped_rows,
+        count(*) FILTER (WHERE NOT is_suspect_row) AS fact_rows
+    FROM deduped GROUP BY 1
+) d ON s.source_filename IS NOT DISTINCT FROM d.source_filename
+""")
+_BUILT_COUNTS = (
+    ("trips_cleansed", "cleansed"), ("trips_deduped", "deduped"), ("trips_enriched", "enriched"),
+    ("fct_trips", "fct"), ("dim_zone", "dim_zone"), ("dim_date", "dim_date"),
+    ("trips_by_time", "trips_by_time"), ("revenue_by_pickup_zone", "revenue_by_pickup_zone"),
+    ("payment_type_behavior", "payment_type_behavior"), ("tip_rate_by_time", "tip_rate_by_time"),
+)
+FULL_BUILD_SQL = _q(" UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, true AS written, count(*) AS row_count FROM {src}"
+    for name, src in _BUILT_COUNTS
+))
+EXPORT_MART_SNAPSHOTS_SQL = _q(" UNION ALL ".join(
+    f"SELECT '{name}' AS mart_name, count(*) AS row_count FROM {name}"
+    for name in ("trips_by_time", "revenue_by_pickup_zone", "payment_type_behavior", "tip_rate_by_time")
+))
+READ_MART_WITH_FALLBACK_SQL = TRIPS_BY_TIME_SQL

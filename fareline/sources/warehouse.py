@@ -8,6 +8,7 @@ made and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 from collections.abc import Sequence
 
@@ -44,6 +45,15 @@ class Warehouse:
     def in_session(cls, spark: SparkSession, name: str = "warehouse") -> Warehouse:
         return cls(spark, f"{shared_folder(spark)}/{name}")
 
+    @classmethod
+    def for_inputs(cls, spark: SparkSession, inputs_folder: str, name: str = "warehouse") -> Warehouse:
+        """A warehouse of its own for the tables built from one input folder.
+
+        Builds from different inputs never see each other's tables.
+        """
+        tag = hashlib.sha1(inputs_folder.rstrip("/").encode()).hexdigest()[:12]
+        return cls(spark, f"{shared_folder(spark)}/{name}/{tag}")
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
