@@ -118,7 +118,7 @@ def trip_tip_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_trip_flags(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return enrich.airport_trip_flags(t.deduped, t.staged_zones, t.cfg)
+    return enrich.airport_trip_flags(t.deduped, t.zones_lookup, t.cfg, sizes_checked=True)
 
 
 def trips_enriched(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,9 +92,10 @@ def trip_tip_metrics(deduped: DataFrame, cfg: BuildConfig = DEFAULT_CONFIG) -> D
 
 
 def airport_trip_flags(deduped: DataFrame, zones: DataFrame,
-                       cfg: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
+                       cfg: BuildConfig = DEFAULT_CONFIG, sizes_checked: bool = False) -> DataFrame:
     sz = zones.select("location_id", "service_zone")
-    sz = sized_broadcast(sz, cfg.broadcast_row_limit)
+    if not sizes_checked:
+        sz = sized_broadcast(sz, cfg.broadcast_row_limit)
     pu = sz.select(F.col("location_id").alias("pickup_location_id"),
                    F.col("service_zone").alias("pickup_service_zone"))
     do = sz.select(F.col("location_id").alias("dropoff_location_id"),
@@ -106,13 +107,22 @@ def airport_trip_flags(deduped: DataFrame, zones: DataFrame,
 
 
 def trips_enriched(deduped: DataFrame, zones: DataFrame, payment_types: DataFrame,
-                   rate_codes: DataFrame, cfg: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Deduplicated trips with lookup labels and derived duration, speed, tip and airport columns."""
-    limit = cfg.broadcast_row_limit
-    out = lookup_join(deduped, zone_role(zones, "pickup"), "pickup_location_id", limit)
-    out = lookup_join(out, zone_role(zones, "dropoff"), "dropoff_location_id", limit)
-    out = lookup_join(out, payment_types, "payment_type", limit)
-    out = lookup_join(out, rate_codes, "rate_code_id", limit)
+                   rate_codes: DataFrame, cfg: BuildConfig = DEFAULT_CONFIG,
+                   sizes_checked: bool = False) -> DataFrame:
+    """Deduplicated trips with lookup labels and derived duration, speed, tip and airport columns.
+
+    Each lookup is broadcast only after its row count is checked against the
+    configured limit; pass ``sizes_checked`` when the caller already did so.
+    """
+    if not sizes_checked:
+        limit = cfg.broadcast_row_limit
+        zones = sized_broadcast(zones, limit)
+        payment_types = sized_broadcast(payment_types, limit)
+        rate_codes = sized_broadcast(rate_codes, limit)
+    out = lookup_join(deduped, zone_role(zones, "pickup"), "pickup_location_id")
+    out = lookup_join(out, zone_role(zones, "dropoff"), "dropoff_location_id")
+    out = lookup_join(out, payment_types, "payment_type")
+    out = lookup_join(out, rate_codes, "rate_code_id")
     m = trip_duration_minutes()
     out = out.select(
         "*",

@@ -20,10 +20,13 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str, max_rows: int) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: str, max_rows: int | None = None) -> DataFrame:
     """Many-to-one left join on a column both sides name ``on``.
 
     Every fact row is kept once (the lookup key is unique, which the lookup key
-    checks assert); unmatched or null keys give null labels.
+    checks assert); unmatched or null keys give null labels.  With
+    ``max_rows`` the lookup is size-checked and broadcast here; without it the
+    caller has already decided how the lookup is distributed.
     """
-    return facts.join(sized_broadcast(lookup, max_rows), on=on, how="left")
+    side = lookup if max_rows is None else sized_broadcast(lookup, max_rows)
+    return facts.join(side, on=on, how="left")

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.config import DEFAULT_CONFIG, BuildConfig
@@ -99,25 +100,35 @@ class TripBuild:
         if _error_failures(frames(), self.state):
             self.state.failed.add(name)
 
+    def _gate_tables(self, frames: dict[str, list[DataFrame]]) -> None:
+        """Run the checks of several tables in one job; fail each table whose error check fails."""
+        tagged = [f.withColumn("_gated", F.lit(name)) for name, fs in frames.items() for f in fs]
+        rows = q.union_checks(tagged).collect()
+        for r in rows:
+            self.state.check_rows.append(tuple(r)[:-1])
+            if r["severity"] == q.ERROR and r["failures"] > 0:
+                self.state.failed.add(r["_gated"])
+
     def _publish(self, name: str) -> None:
         if self.state.blocked(name):
             self.state.failed.add(name)
             return
         t = self.tables
         df = getattr(t, _ATTR[name])
-        back = self.warehouse.write(df, name)
+        back, rows = self.warehouse.write_counted(df, name)
         # Later tables are built from the written copy.
         t.__dict__[_ATTR[name]] = back
-        self.state.written[name] = back.count()
+        self.state.written[name] = rows
 
     def run(self) -> DataFrame:
         t = self.tables
-        self._gate("staged_trips", lambda: checks.staged_trip_checks(t)[:2])
-        for lookup, frames in zip(
-            ("staged_zones", "staged_payment_types", "staged_rate_codes"),
-            (checks.staged_lookup_checks(t)[i:i + 2] for i in (0, 2, 4)),
-        ):
-            self._gate(lookup, lambda f=frames: f)
+        # Checks on the staged inputs run together as one job.
+        self._gate_tables({
+            "staged_trips": checks.staged_trip_checks(t)[:2],
+            "staged_zones": checks.staged_lookup_checks(t)[0:2],
+            "staged_payment_types": checks.staged_lookup_checks(t)[2:4],
+            "staged_rate_codes": checks.staged_lookup_checks(t)[4:6],
+        })
 
         self._publish("dim_date")
         self._gate("dim_date", lambda: [q.key_checks(t.dim_date, "dim_date", "date_day")])

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.config import DEFAULT_CONFIG, BuildConfig
 from fareline.operators import cleanse, dedupe, enrich, marts
+from fareline.operators.joins import sized_broadcast
 from fareline.sources.lookups import (
     LookupFiles,
     read_staged_payment_types,
@@ -63,6 +64,19 @@ class TripTables:
     def staged_rate_codes(self) -> DataFrame:
         return read_staged_rate_codes(self.spark, self.inputs.lookups)
 
+    # Lookups as joined: broadcast once their size is checked ----------------
+    @cached_property
+    def zones_lookup(self) -> DataFrame:
+        return sized_broadcast(self.staged_zones, self.cfg.broadcast_row_limit)
+
+    @cached_property
+    def payment_types_lookup(self) -> DataFrame:
+        return sized_broadcast(self.staged_payment_types, self.cfg.broadcast_row_limit)
+
+    @cached_property
+    def rate_codes_lookup(self) -> DataFrame:
+        return sized_broadcast(self.staged_rate_codes, self.cfg.broadcast_row_limit)
+
     # Silver --------------------------------------------------------------
     @cached_property
     def cleansed(self) -> DataFrame:
@@ -75,8 +89,8 @@ class TripTables:
     @cached_property
     def enriched(self) -> DataFrame:
         return enrich.trips_enriched(
-            self.deduped, self.staged_zones, self.staged_payment_types,
-            self.staged_rate_codes, self.cfg,
+            self.deduped, self.zones_lookup, self.payment_types_lookup,
+            self.rate_codes_lookup, self.cfg, sizes_checked=True,
         )
 
     # Gold ----------------------------------------------------------------

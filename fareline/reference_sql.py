@@ -568,10 +568,27 @@ _BUILT_COUNTS = (
     ("trips_by_time", "trips_by_time"), ("revenue_by_pickup_zone", "revenue_by_pickup_zone"),
     ("payment_type_behavior", "payment_type_behavior"), ("tip_rate_by_time", "tip_rate_by_time"),
 )
-FULL_BUILD_SQL = _q(" UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, true AS written, count(*) AS row_count FROM {src}"
-    for name, src in _BUILT_COUNTS
-))
+_TRIPS_GATE = (
+    "(SELECT count(*) FROM staged_trips WHERE vendor_id IS NULL OR pickup_datetime IS NULL"
+    " OR dropoff_datetime IS NULL OR pickup_location_id IS NULL OR dropoff_location_id IS NULL"
+    " OR vendor_id NOT IN (1, 2, 6, 7) OR rate_code_id NOT IN (1, 2, 3, 4, 5, 6, 99)"
+    " OR store_and_fwd_flag NOT IN ('Y', 'N') OR payment_type NOT IN (0, 1, 2, 3, 4, 5, 6)) = 0"
+)
+_FACT_GATE = (
+    "(SELECT count(*) FROM fct WHERE pickup_datetime >= dropoff_datetime"
+    " OR pickup_location_id NOT IN (SELECT location_id FROM dim_zone)) = 0"
+)
+FULL_BUILD_SQL = _q(
+    f"SELECT table_name, ok AS written, CASE WHEN ok THEN n END AS row_count FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, "
+        + ("true" if name in ("dim_zone", "dim_date") else _TRIPS_GATE
+           if name in ("trips_cleansed", "trips_deduped", "trips_enriched", "fct_trips")
+           else f"{_TRIPS_GATE} AND {_FACT_GATE}")
+        + f" AS ok, count(*) AS n FROM {src}"
+        for name, src in _BUILT_COUNTS
+    ) + ")"
+)
 EXPORT_MART_SNAPSHOTS_SQL = _q(" UNION ALL ".join(
     f"SELECT '{name}' AS mart_name, count(*) AS row_count FROM {name}"
     for name in ("trips_by_time", "revenue_by_pickup_zone", "payment_type_behavior", "tip_rate_by_time")

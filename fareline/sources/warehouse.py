@@ -13,7 +13,8 @@ import tempfile
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,3 +82,10 @@ class Warehouse:
             w = w.option("partitionOverwriteMode", "dynamic")
         w.parquet(self.path(table))
         return self.read(table)
+
+    def write_counted(self, df: DataFrame, table: str, partition_by: Sequence[str] = (),
+                      dynamic: bool = False) -> tuple[DataFrame, int]:
+        """Write a table and also return its row count, observed during the write itself."""
+        obs = Observation(f"rows_of_{table}")
+        back = self.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), table, partition_by, dynamic)
+        return back, int(obs.get["rows"])
