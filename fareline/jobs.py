@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators import analytics, audit, cleanse, dedupe, enrich, exploration, graph, jitter
 from fareline.operators import quality as q
-from fareline.plans import build, checks
+from fareline.plans import build, checks, incremental
 from fareline.plans.tables import TripInputs, TripTables
 from fareline.sources import snapshots
 from fareline.sources.warehouse import Warehouse
@@ -365,3 +365,9 @@ def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def jitter_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return jitter.jitter_duplicate_clusters(fct_trips(spark, folder))
+
+
+def incremental_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge delivered trip files not loaded yet into the stored trips, fact and marts."""
+    wh = Warehouse.for_inputs(spark, folder, name="incremental")
+    return incremental.incremental_file_load(spark, TripInputs.in_folder(folder), wh)

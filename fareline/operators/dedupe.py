@@ -43,9 +43,19 @@ def key_window() -> Window:
     return Window.partitionBy(*TRIP_KEY).orderBy(*winner_order())
 
 
-def trips_deduped(cleansed: DataFrame) -> DataFrame:
-    """One record per trip key, the latest delivery winning, with ``trip_surrogate_id``."""
+def trips_deduped(cleansed: DataFrame, time_ranges: int | None = None) -> DataFrame:
+    """One record per trip key, the latest delivery winning, with ``trip_surrogate_id``.
+
+    With ``time_ranges`` the records are first range-partitioned by pickup
+    time into that many parts.  That single exchange also serves the key
+    window (the pickup time is part of the key), and each output part then
+    covers a contiguous stretch of time, so writing the result partitioned by
+    pickup date produces about one file per part instead of one per part and
+    date.
+    """
     cols = cleansed.columns
+    if time_ranges:
+        cleansed = cleansed.repartitionByRange(time_ranges, "pickup_datetime")
     kept = (
         cleansed.withColumn("_rank", F.row_number().over(key_window()))
         .where(F.col("_rank") == 1)

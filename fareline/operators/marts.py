@@ -134,3 +134,9 @@ def tip_rate_by_time(fct: DataFrame, cfg: BuildConfig = DEFAULT_CONFIG) -> DataF
         F.count_if(card).alias("cc_trip_count"),
         mean_of_2dp_doubles(F.when(card, F.col("tip_pct_of_fare"))).alias("cc_avg_tip_pct"),
     )
+
+
+TRIPS_BY_TIME_COLUMNS = (
+    "pickup_date", "pickup_hour", "iso_week", "day_of_week", "is_weekend", "trip_count",
+    "total_fare_usd", "total_revenue_usd", "avg_trip_distance_miles", "avg_trip_duration_minutes",
+)

@@ -594,3 +594,10 @@ EXPORT_MART_SNAPSHOTS_SQL = _q(" UNION ALL ".join(
     for name in ("trips_by_time", "revenue_by_pickup_zone", "payment_type_behavior", "tip_rate_by_time")
 ))
 READ_MART_WITH_FALLBACK_SQL = TRIPS_BY_TIME_SQL
+INCREMENTAL_FILE_LOAD_SQL = _q(" UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, true AS written, count(*) AS row_count FROM {src}"
+    for name, src in (("fct_trips", "fct"), ("trips_by_time", "trips_by_time"),
+                      ("revenue_by_pickup_zone", "revenue_by_pickup_zone"),
+                      ("payment_type_behavior", "payment_type_behavior"),
+                      ("tip_rate_by_time", "tip_rate_by_time"))
+))

@@ -59,10 +59,20 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        """True when the table was written completely (its commit marker exists)."""
+        """True when the table has been written.
+
+        A whole-table write leaves a commit marker; a table written by
+        replacing partitions keeps only its partition folders, so a readable
+        Parquet table there counts too.
+        """
         try:
             self.spark.read.format("text").load(f"{self.path(table)}/_SUCCESS")
             return True
+        except AnalysisException:
+            pass
+        try:
+            self.spark.read.parquet(self.path(table))
+            return True
         except AnalysisException:
             return False
 
