@@ -16,6 +16,7 @@ from fareline.plans import build, checks, incremental
 from fareline.plans.tables import TripInputs, TripTables
 from fareline.sources import snapshots
 from fareline.sources.warehouse import Warehouse
+from fareline.streaming import trips as stream_trips
 
 MART_NAMES = ("trips_by_time", "revenue_by_pickup_zone", "payment_type_behavior", "tip_rate_by_time")
 
@@ -371,3 +372,35 @@ def incremental_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """Merge delivered trip files not loaded yet into the stored trips, fact and marts."""
     wh = Warehouse.for_inputs(spark, folder, name="incremental")
     return incremental.incremental_file_load(spark, TripInputs.in_folder(folder), wh)
+
+
+# Streaming ---------------------------------------------------------------------
+
+def _stream_warehouse(spark: SparkSession, folder: str, name: str) -> Warehouse:
+    return Warehouse.for_inputs(spark, folder, name=f"streams/{name}")
+
+
+def trip_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the trip record stream into stored deduplicated trips; returns the fact."""
+    return stream_trips.trip_stream_upsert(
+        spark, TripInputs.in_folder(folder), _stream_warehouse(spark, folder, "trip_stream_upsert"))
+
+
+def stream_trips_by_time(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_trips.stream_trips_by_time(
+        spark, TripInputs.in_folder(folder), _stream_warehouse(spark, folder, "stream_trips_by_time"))
+
+
+def stream_zone_hour_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_trips.stream_zone_hour_counts(
+        spark, TripInputs.in_folder(folder), _stream_warehouse(spark, folder, "stream_zone_hour_counts"))
+
+
+def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_trips.stream_quality_counts(
+        spark, TripInputs.in_folder(folder), _stream_warehouse(spark, folder, "stream_quality_counts"))
+
+
+def stream_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_trips.stream_rejected_rows(
+        spark, TripInputs.in_folder(folder), _stream_warehouse(spark, folder, "stream_rejected_rows"))

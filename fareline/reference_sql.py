@@ -601,3 +601,20 @@ INCREMENTAL_FILE_LOAD_SQL = _q(" UNION ALL ".join(
                       ("payment_type_behavior", "payment_type_behavior"),
                       ("tip_rate_by_time", "tip_rate_by_time"))
 ))
+STREAM_QUALITY_COUNTS_SQL = _q(f"""
+SELECT source_filename, count(*) AS raw_rows,
+    count(*) FILTER (WHERE NOT coalesce({_IN_WINDOW}, false)) AS out_of_window_rows,
+    count(*) FILTER (WHERE coalesce({_IN_WINDOW}, false) AND NOT coalesce({_VALID}, false)) AS invalid_rows,
+    count(*) FILTER (WHERE coalesce({_IN_WINDOW} AND {_VALID}, false)) AS cleansed_rows,
+    count(*) FILTER (WHERE coalesce({_IN_WINDOW} AND {_VALID}, false) AND {_SUSPECT}) AS suspect_rows
+FROM staged_trips GROUP BY 1
+""")
+STREAM_ZONE_HOUR_COUNTS_SQL = _q(f"""
+SELECT pickup_location_id, date_trunc('hour', pickup_datetime) AS window_start,
+    date_trunc('hour', pickup_datetime) + INTERVAL 1 HOUR AS window_end,
+    count(*) AS trip_count, {_total("total_amount_usd")} AS total_amount_usd
+FROM cleansed GROUP BY 1, 2, 3
+""")
+STREAM_REJECTED_ROWS_SQL = REJECTED_TRIP_ROWS_SQL
+TRIP_STREAM_UPSERT_SQL = FCT_TRIPS_SQL
+STREAM_TRIPS_BY_TIME_SQL = TRIPS_BY_TIME_SQL
