@@ -16,6 +16,7 @@ from fareline.plans import build, checks, incremental
 from fareline.plans.tables import TripInputs, TripTables
 from fareline.sources import snapshots
 from fareline.sources.warehouse import Warehouse
+from fareline.models import trips as trip_models
 from fareline.streaming import trips as stream_trips
 
 MART_NAMES = ("trips_by_time", "revenue_by_pickup_zone", "payment_type_behavior", "tip_rate_by_time")
@@ -26,7 +27,18 @@ def _tables(spark: SparkSession, folder: str) -> TripTables:
 
 
 def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    return Warehouse.for_inputs(spark, folder)
+    """Where single-table jobs publish their table (apart from the full build's tables)."""
+    return Warehouse.for_inputs(spark, folder, name="tables")
+
+
+def _build_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse the full build publishes to and dashboards read from."""
+    return Warehouse.for_inputs(spark, folder, name="warehouse")
+
+
+def _fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip fact computed once and checkpointed, for jobs that scan it several times."""
+    return _tables(spark, folder).fct.checkpoint()
 
 
 def _marts(t: TripTables) -> dict[str, DataFrame]:
@@ -314,18 +326,18 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_build(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every trip table from the raw files with checks gating publication."""
-    return build.full_build(spark, TripInputs.in_folder(folder), _warehouse(spark, folder))
+    return build.full_build(spark, TripInputs.in_folder(folder), _build_warehouse(spark, folder))
 
 
 def export_mart_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four marts as Parquet snapshots under the warehouse's snapshot folder."""
-    out = _warehouse(spark, folder).path("snapshots")
+    out = _build_warehouse(spark, folder).path("snapshots")
     return snapshots.export_marts(spark, _marts(_tables(spark, folder)), out)
 
 
 def read_mart_with_fallback(spark: SparkSession, folder: str, mart: str = "trips_by_time") -> DataFrame:
     """Serve a mart from the warehouse when it was written there, else from its snapshot."""
-    wh = _warehouse(spark, folder)
+    wh = _build_warehouse(spark, folder)
     snap = wh.path("snapshots")
     if not wh.exists(mart) and not Warehouse(spark, snap).exists(mart):
         snapshots.export_marts(spark, {mart: getattr(_tables(spark, folder), mart)}, snap)
@@ -360,12 +372,12 @@ def trip_sample_by_payment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Weighted PageRank of zones over the fact's trips (the fact is written once first)."""
-    return graph.zone_flow_rank(fct_trips(spark, folder))
+    """Weighted PageRank of zones over the fact's trips."""
+    return graph.zone_flow_rank(_fact(spark, folder))
 
 
 def jitter_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return jitter.jitter_duplicate_clusters(fct_trips(spark, folder))
+    return jitter.jitter_duplicate_clusters(_fact(spark, folder))
 
 
 def incremental_file_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,3 +416,26 @@ def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return stream_trips.stream_rejected_rows(
         spark, TripInputs.in_folder(folder), _stream_warehouse(spark, folder, "stream_rejected_rows"))
+
+
+# Learned estimates -------------------------------------------------------------------
+
+def fare_estimate_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fare model trained before March and scored on March trips."""
+    return trip_models.fare_estimate_model(_fact(spark, folder))
+
+
+def card_tip_pct_model(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_models.card_tip_pct_model(_fact(spark, folder))
+
+
+def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_models.zone_demand_forecast(_fact(spark, folder))
+
+
+def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_models.trip_anomaly_scores(_fact(spark, folder))
+
+
+def zone_hourly_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_models.zone_hourly_profile_clusters(_fact(spark, folder))
