@@ -41,8 +41,13 @@ def rounded_quotient(num: Column, den: Column) -> Column:
 
 
 def cents(c: Column | str) -> Column:
-    """A decimal amount with at most two places as its integral number of hundredths."""
-    return (_col(c) * 100).cast(WIDE_INT)
+    """A decimal (at most two places) or integer amount as its number of hundredths, a bigint.
+
+    The multiplier is a 3-digit decimal so the product stays within 18 digits,
+    where Spark keeps decimals in a long rather than a BigDecimal; sums of
+    these bigints then run on the fast integer path.
+    """
+    return (_col(c) * F.lit(100).cast("decimal(3,0)")).cast("long")
 
 
 def from_hundredths(h: Column, dtype: str = MONEY) -> Column:
@@ -55,7 +60,7 @@ def ratio_2dp(num: Column | str, den: Column | str, scale: int = 1) -> Column:
 
     num and den are decimals with at most two places; null unless den > 0.
     """
-    n = cents(num) * (100 * scale)
+    n = cents(num).cast(WIDE_INT) * (100 * scale)
     d = cents(den)
     return from_hundredths(rounded_quotient(n, d), MONEY_TOTAL)
 
@@ -63,24 +68,28 @@ def ratio_2dp(num: Column | str, den: Column | str, scale: int = 1) -> Column:
 def exact_mean_2dp(total: Column, count: Column) -> Column:
     """Mean from an exact sum (at most two places) and a count, rounded half away
     from zero to two places, as decimal(10,2); null when the count is 0."""
-    return from_hundredths(rounded_quotient(cents(total), count), MONEY)
+    return from_hundredths(rounded_quotient((total * 100).cast(WIDE_INT), count), MONEY)
 
 
 def mean_2dp(c: Column | str) -> Column:
-    """Aggregate: exact mean of the non-null values of a decimal or integer
-    column, rounded half away from zero to two places; null when none."""
-    col = _col(c).cast("decimal(20,2)")
-    return exact_mean_2dp(F.sum(col), F.count(col))
+    """Aggregate: exact mean of the non-null values of a decimal (at most two
+    places) or integer column, rounded half away from zero to two places;
+    null when none."""
+    h = cents(c)
+    return from_hundredths(rounded_quotient(F.sum(h), F.count(h)), MONEY)
 
 
 def total_2dp(c: Column | str) -> Column:
-    """Aggregate: exact sum of a money column as decimal(18,2), skipping nulls."""
-    return F.sum(_col(c)).cast(MONEY_TOTAL)
+    """Aggregate: exact sum of a money column as decimal(18,2), skipping nulls.
+
+    Summed as bigint hundredths (the fast integer path), then scaled back.
+    """
+    return from_hundredths(F.sum(cents(c)), MONEY_TOTAL)
 
 
 def hundredths_of_double(c: Column | str) -> Column:
     """A double that holds a value rounded to 2 places, as exact hundredths."""
-    return F.round(_col(c) * 100).cast("long")
+    return F.rint(_col(c) * 100).cast("long")
 
 
 def mean_of_2dp_doubles(c: Column | str) -> Column:

@@ -41,14 +41,14 @@ def average_speed_mph(duration: Column | None = None) -> Column:
     Null unless the duration is above 0 and the distance is known.
     """
     m = trip_duration_minutes() if duration is None else duration
-    hundredths = rounded_quotient(cents("trip_distance_miles") * 60, m)
+    hundredths = rounded_quotient(cents("trip_distance_miles").cast("decimal(30,0)") * 60, m)
     return F.when(m > 0, hundredths.cast("double") / 100.0)
 
 
 def tip_pct_of_fare() -> Column:
     """tip / fare * 100 rounded half away from zero to 2 places, as double; null unless fare > 0."""
     fare = F.col("fare_amount_usd")
-    hundredths = rounded_quotient(cents("tip_amount_usd") * 10000, cents(fare))
+    hundredths = rounded_quotient(cents("tip_amount_usd").cast("decimal(30,0)") * 10000, cents(fare))
     return F.when(fare > 0, hundredths.cast("double") / 100.0)
 
 
