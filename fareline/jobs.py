@@ -8,6 +8,8 @@ persisted write it to the session's warehouse first and return it read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators import analytics, audit, cleanse, dedupe, enrich, exploration, graph, jitter
@@ -15,7 +17,7 @@ from fareline.operators import quality as q
 from fareline.plans import build, checks, incremental
 from fareline.plans.tables import TripInputs, TripTables
 from fareline.sources import snapshots
-from fareline.sources.warehouse import Warehouse
+from fareline.sources.warehouse import Warehouse, shared_folder
 from fareline.models import trips as trip_models
 from fareline.streaming import trips as stream_trips
 
@@ -36,6 +38,11 @@ def _build_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse.for_inputs(spark, folder, name="warehouse")
 
 
+def _run_warehouse(spark: SparkSession, name: str) -> Warehouse:
+    """A new, empty folder for one run of a job that keeps state between its steps."""
+    return Warehouse(spark, f"{shared_folder(spark)}/runs/{name}/{uuid.uuid4().hex}")
+
+
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
     """The trip fact computed once and checkpointed, for jobs that scan it several times."""
     return _tables(spark, folder).fct.checkpoint()
@@ -336,12 +343,16 @@ def export_mart_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_mart_with_fallback(spark: SparkSession, folder: str, mart: str = "trips_by_time") -> DataFrame:
-    """Serve a mart from the warehouse when it was written there, else from its snapshot."""
-    wh = _build_warehouse(spark, folder)
-    snap = wh.path("snapshots")
-    if not wh.exists(mart) and not Warehouse(spark, snap).exists(mart):
-        snapshots.export_marts(spark, {mart: getattr(_tables(spark, folder), mart)}, snap)
-    return snapshots.read_mart(spark, mart, wh, snap)
+    """Serve a mart the way a dashboard host without the warehouse does.
+
+    The mart's snapshot is exported into a fresh run folder whose warehouse
+    holds no tables, so the mart is served from the snapshot; with a warehouse
+    that has the table, ``snapshots.read_mart`` serves the table instead.
+    """
+    run = _run_warehouse(spark, "read_mart_with_fallback")
+    snap = run.path("snapshots")
+    snapshots.export_marts(spark, {mart: getattr(_tables(spark, folder), mart)}, snap)
+    return snapshots.read_mart(spark, mart, Warehouse(spark, run.path("warehouse")), snap)
 
 
 # Exploration, audit and graph ------------------------------------------------------
@@ -381,41 +392,52 @@ def jitter_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_file_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge delivered trip files not loaded yet into the stored trips, fact and marts."""
-    wh = Warehouse.for_inputs(spark, folder, name="incremental")
+    """Load the delivered trip files into a fresh store of trips, fact and marts.
+
+    Each call starts a new store, so every delivered file is new to it; an
+    ``IncrementalLoad`` on a kept warehouse resumes from its load log and
+    merges only the files delivered since.
+    """
+    wh = _run_warehouse(spark, "incremental_file_load")
     return incremental.incremental_file_load(spark, TripInputs.in_folder(folder), wh)
 
 
 # Streaming ---------------------------------------------------------------------
 
-def _stream_warehouse(spark: SparkSession, folder: str, name: str) -> Warehouse:
-    return Warehouse.for_inputs(spark, folder, name=f"streams/{name}")
+def _stream_run(spark: SparkSession, name: str) -> tuple[Warehouse, str]:
+    """A fresh store and a fresh checkpoint folder for one run of a stream.
+
+    A stream resumes from its checkpoint; each call of these jobs starts a new
+    checkpoint and so reads all delivered files from the start.
+    """
+    wh = _run_warehouse(spark, name)
+    return wh, wh.path("_checkpoint")
 
 
 def trip_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the trip record stream into stored deduplicated trips; returns the fact."""
-    return stream_trips.trip_stream_upsert(
-        spark, TripInputs.in_folder(folder), _stream_warehouse(spark, folder, "trip_stream_upsert"))
+    wh, ck = _stream_run(spark, "trip_stream_upsert")
+    return stream_trips.trip_stream_upsert(spark, TripInputs.in_folder(folder), wh, checkpoint=ck)
 
 
 def stream_trips_by_time(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_trips.stream_trips_by_time(
-        spark, TripInputs.in_folder(folder), _stream_warehouse(spark, folder, "stream_trips_by_time"))
+    wh, ck = _stream_run(spark, "stream_trips_by_time")
+    return stream_trips.stream_trips_by_time(spark, TripInputs.in_folder(folder), wh, checkpoint=ck)
 
 
 def stream_zone_hour_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_trips.stream_zone_hour_counts(
-        spark, TripInputs.in_folder(folder), _stream_warehouse(spark, folder, "stream_zone_hour_counts"))
+    wh, ck = _stream_run(spark, "stream_zone_hour_counts")
+    return stream_trips.stream_zone_hour_counts(spark, TripInputs.in_folder(folder), wh, checkpoint=ck)
 
 
 def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_trips.stream_quality_counts(
-        spark, TripInputs.in_folder(folder), _stream_warehouse(spark, folder, "stream_quality_counts"))
+    wh, ck = _stream_run(spark, "stream_quality_counts")
+    return stream_trips.stream_quality_counts(spark, TripInputs.in_folder(folder), wh, checkpoint=ck)
 
 
 def stream_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_trips.stream_rejected_rows(
-        spark, TripInputs.in_folder(folder), _stream_warehouse(spark, folder, "stream_rejected_rows"))
+    wh, ck = _stream_run(spark, "stream_rejected_rows")
+    return stream_trips.stream_rejected_rows(spark, TripInputs.in_folder(folder), wh, checkpoint=ck)
 
 
 # Learned estimates -------------------------------------------------------------------

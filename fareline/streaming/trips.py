@@ -40,12 +40,12 @@ def _tag(inputs: TripInputs) -> str:
 
 
 def stream_rejected_rows(spark: SparkSession, inputs: TripInputs, warehouse: Warehouse,
-                         cfg: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
+                         cfg: BuildConfig = DEFAULT_CONFIG, checkpoint: str | None = None) -> DataFrame:
     """Append every record cleansing would drop to the quarantine table, with its reason."""
     stream = cleanse.rejected_trip_rows(staged_trip_stream(spark, inputs.trips), cfg)
     out = warehouse.path("stream_quarantine")
     writer = stream.writeStream.format("parquet").option("path", out).outputMode("append")
-    run_available(writer, stream_checkpoint(spark, "stream_rejected_rows", _tag(inputs)))
+    run_available(writer, checkpoint or stream_checkpoint(spark, "stream_rejected_rows", _tag(inputs)))
     return spark.read.parquet(out).select(*REJECTED_COLUMNS)
 
 
@@ -56,17 +56,17 @@ def _rewrite_each_batch(warehouse: Warehouse, table: str):
 
 
 def stream_quality_counts(spark: SparkSession, inputs: TripInputs, warehouse: Warehouse,
-                          cfg: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
+                          cfg: BuildConfig = DEFAULT_CONFIG, checkpoint: str | None = None) -> DataFrame:
     """Running raw, out-of-window, invalid, cleansed and suspect counts per source file."""
     counts = staged_file_counts(staged_trip_stream(spark, inputs.trips), cfg)
     writer = counts.writeStream.outputMode("complete").foreachBatch(
         _rewrite_each_batch(warehouse, "stream_quality_counts"))
-    run_available(writer, stream_checkpoint(spark, "stream_quality_counts", _tag(inputs)))
+    run_available(writer, checkpoint or stream_checkpoint(spark, "stream_quality_counts", _tag(inputs)))
     return warehouse.read("stream_quality_counts")
 
 
 def stream_zone_hour_counts(spark: SparkSession, inputs: TripInputs, warehouse: Warehouse,
-                            cfg: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
+                            cfg: BuildConfig = DEFAULT_CONFIG, checkpoint: str | None = None) -> DataFrame:
     """Hourly pickup counts and amounts per zone over the streamed cleansed records."""
     cleansed = cleanse.trips_cleansed(staged_trip_stream(spark, inputs.trips), cfg)
     hourly = cleansed.groupBy(
@@ -83,7 +83,7 @@ def stream_zone_hour_counts(spark: SparkSession, inputs: TripInputs, warehouse:
     )
     writer = hourly.writeStream.outputMode("complete").foreachBatch(
         _rewrite_each_batch(warehouse, "stream_zone_hour_counts"))
-    run_available(writer, stream_checkpoint(spark, "stream_zone_hour_counts", _tag(inputs)))
+    run_available(writer, checkpoint or stream_checkpoint(spark, "stream_zone_hour_counts", _tag(inputs)))
     return warehouse.read("stream_zone_hour_counts")
 
 
@@ -98,23 +98,24 @@ def _merge_each_batch(store: TripStore, refresh: tuple[str, ...]):
 
 
 def _run_upserts(spark: SparkSession, inputs: TripInputs, warehouse: Warehouse, name: str,
-                 refresh: tuple[str, ...], cfg: BuildConfig) -> TripStore:
+                 refresh: tuple[str, ...], cfg: BuildConfig, checkpoint: str | None) -> TripStore:
     store = TripStore(spark, inputs, warehouse, cfg)
     writer = staged_trip_stream(spark, inputs.trips).writeStream.foreachBatch(
         _merge_each_batch(store, refresh))
-    run_available(writer, stream_checkpoint(spark, name, _tag(inputs)))
+    run_available(writer, checkpoint or stream_checkpoint(spark, name, _tag(inputs)))
     return store
 
 
 def trip_stream_upsert(spark: SparkSession, inputs: TripInputs, warehouse: Warehouse,
-                       cfg: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
+                       cfg: BuildConfig = DEFAULT_CONFIG, checkpoint: str | None = None) -> DataFrame:
     """Upsert streamed records into the stored deduplicated trips; returns the current fact."""
-    store = _run_upserts(spark, inputs, warehouse, "trip_stream_upsert", ("fct_trips",), cfg)
+    store = _run_upserts(spark, inputs, warehouse, "trip_stream_upsert", ("fct_trips",), cfg, checkpoint)
     return store.stored("fct_trips")
 
 
 def stream_trips_by_time(spark: SparkSession, inputs: TripInputs, warehouse: Warehouse,
-                         cfg: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
+                         cfg: BuildConfig = DEFAULT_CONFIG, checkpoint: str | None = None) -> DataFrame:
     """Keep the hourly trips mart current as records stream in; returns the mart."""
-    store = _run_upserts(spark, inputs, warehouse, "stream_trips_by_time", ("trips_by_time",), cfg)
+    store = _run_upserts(spark, inputs, warehouse, "stream_trips_by_time", ("trips_by_time",), cfg,
+                         checkpoint)
     return store.stored("trips_by_time")
