@@ -40,6 +40,26 @@ def rounded_quotient(num: Column, den: Column) -> Column:
     return F.when(d > 0, F.when(n < 0, -q).otherwise(q))
 
 
+# Integers up to this bound are exact in a double, so quotients below it can be
+# taken in double arithmetic without error.
+EXACT_DOUBLE_BOUND = 2 ** 53
+
+
+def rounded_quotient_small(num: Column, den: Column) -> Column:
+    """num / den rounded half away from zero, for bigint inputs with 2|num| + den < 2**53.
+
+    The per-row fast form of ``rounded_quotient``: the dividend is first made an
+    exact multiple of the divisor, so the double division is exact.  Null unless
+    den > 0.
+    """
+    n = num.cast("long")
+    d = den.cast("long")
+    a = F.abs(n) * 2 + d
+    b = d * 2
+    q = ((a - a % b) / b).cast("long")
+    return F.when(d > 0, F.when(n < 0, -q).otherwise(q))
+
+
 def cents(c: Column | str) -> Column:
     """A decimal (at most two places) or integer amount as its number of hundredths, a bigint.
 

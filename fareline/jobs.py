@@ -24,8 +24,20 @@ from fareline.streaming import trips as stream_trips
 MART_NAMES = ("trips_by_time", "revenue_by_pickup_zone", "payment_type_behavior", "tip_rate_by_time")
 
 
+# Jobs in one session share the tables of an input folder: its staged trips and
+# fact are persisted on first use, so a series of answers reads and deduplicates
+# the raw files once.  Set to False when the files of a folder change between jobs.
+SHARE_TABLES = True
+_SHARED: dict[tuple[str, str], TripTables] = {}
+
+
 def _tables(spark: SparkSession, folder: str) -> TripTables:
-    return TripTables.in_folder(spark, folder)
+    if not SHARE_TABLES:
+        return TripTables.in_folder(spark, folder)
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _SHARED:
+        _SHARED[key] = TripTables.in_folder(spark, folder, persist=True)
+    return _SHARED[key]
 
 
 def _warehouse(spark: SparkSession, folder: str) -> Warehouse:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fareline.config import DEFAULT_CONFIG, BuildConfig
 from fareline.functions.calendar import minute_boundaries_crossed
-from fareline.functions.exact import cents, rounded_quotient
+from fareline.functions.exact import cents, rounded_quotient_small
 from fareline.operators.joins import lookup_join, sized_broadcast
 from fareline.sources.trips import MONEY_COLUMNS, TRIP_KEY
 
@@ -41,14 +41,16 @@ def average_speed_mph(duration: Column | None = None) -> Column:
     Null unless the duration is above 0 and the distance is known.
     """
     m = trip_duration_minutes() if duration is None else duration
-    hundredths = rounded_quotient(cents("trip_distance_miles").cast("decimal(30,0)") * 60, m)
+    # Distances are decimal(10,2): at most 1e10 hundredths, so the products stay
+    # far below 2**53 and the fast exact quotient applies.
+    hundredths = rounded_quotient_small(cents("trip_distance_miles") * 60, m)
     return F.when(m > 0, hundredths.cast("double") / 100.0)
 
 
 def tip_pct_of_fare() -> Column:
     """tip / fare * 100 rounded half away from zero to 2 places, as double; null unless fare > 0."""
     fare = F.col("fare_amount_usd")
-    hundredths = rounded_quotient(cents("tip_amount_usd").cast("decimal(30,0)") * 10000, cents(fare))
+    hundredths = rounded_quotient_small(cents("tip_amount_usd") * 10000, cents(fare))
     return F.when(fare > 0, hundredths.cast("double") / 100.0)
 
 

@@ -24,6 +24,7 @@ from fareline.operators import dedupe
 from fareline.operators import quality as q
 from fareline.plans import checks
 from fareline.plans.tables import TripInputs, TripTables
+from fareline.sources.trips import TRIP_KEY
 from fareline.sources.warehouse import Warehouse
 
 BUILT_TABLES = (
@@ -139,6 +140,12 @@ class TripBuild:
                                  q.key_checks(t.dim_zone, "dim_zone", "location_id")]
         self._gate_tables(gates)
 
+        # Few large input files scan as few tasks; spread the cleansed records
+        # over the cluster by trip key before writing so the write runs in
+        # parallel.  Many input splits (the usual case) need no such step.
+        parallelism = self.spark.sparkContext.defaultParallelism
+        if t.cleansed.rdd.getNumPartitions() < parallelism:
+            t.__dict__["cleansed"] = t.cleansed.repartition(parallelism, *TRIP_KEY)
         self._publish("trips_cleansed")
         # Range-partition the dedupe by pickup time: one exchange serves the key
         # window, and the written trips come out ordered by time.

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.config import DEFAULT_CONFIG, BuildConfig
@@ -39,18 +40,31 @@ class TripInputs:
 
 @dataclass
 class TripTables:
+    """The trip tables of one set of inputs.
+
+    With ``persist`` the staged trips and the fact are kept (memory first,
+    then local disk) once computed, so several answers over the same inputs
+    scan the raw files and deduplicate once.  Lost cached blocks are
+    recomputed from the files.
+    """
+
     spark: SparkSession
     inputs: TripInputs
     cfg: BuildConfig = field(default=DEFAULT_CONFIG)
+    persist: bool = False
+
+    def _kept(self, df: DataFrame) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, cfg: BuildConfig = DEFAULT_CONFIG) -> TripTables:
-        return cls(spark, TripInputs.in_folder(folder), cfg)
+    def in_folder(cls, spark: SparkSession, folder: str, cfg: BuildConfig = DEFAULT_CONFIG,
+                  persist: bool = False) -> TripTables:
+        return cls(spark, TripInputs.in_folder(folder), cfg, persist)
 
     # Staging -------------------------------------------------------------
     @cached_property
     def staged_trips(self) -> DataFrame:
-        return read_staged_trips(self.spark, self.inputs.trips)
+        return self._kept(read_staged_trips(self.spark, self.inputs.trips))
 
     @cached_property
     def staged_zones(self) -> DataFrame:
@@ -96,7 +110,7 @@ class TripTables:
     # Gold ----------------------------------------------------------------
     @cached_property
     def fct(self) -> DataFrame:
-        return enrich.fct_trips(self.enriched)
+        return self._kept(enrich.fct_trips(self.enriched))
 
     @cached_property
     def dim_zone(self) -> DataFrame:
