@@ -4,9 +4,10 @@ Two trips are linked when vendor, pickup zone and dropoff zone are equal (a
 null equals a null) and both their pickup and their dropoff times differ by
 less than a second.  Clusters are the connected components of these links.
 
-Candidate pairs come from a band join: each trip is keyed by its pickup
-second, and a trip meets only trips of the same route in its own or the next
-second, so the join never pairs trips further apart than the link allows.
+Candidate pairs come from a band join: each trip is keyed by route and by
+the second of both its pickup and its dropoff, and meets only trips in
+neighbouring seconds on both axes, so the join pairs only trips that are
+(nearly) links already.
 Components are then found by min-label propagation over the (few) links,
 checkpointing the label table each round.
 """
@@ -25,24 +26,42 @@ SECOND = 1_000_000
 
 
 def jitter_links(fct: DataFrame, tolerance_micros: int = SECOND) -> DataFrame:
-    """(a, b): ids of linked trips, each unordered pair once."""
+    """(a, b): ids of linked trips, each unordered pair once.
+
+    Trips are keyed by route and by the tolerance-sized buckets of both their
+    pickup and their dropoff time, and probe only neighbouring buckets, so a
+    pair can only meet when both times are within two buckets: the join emits
+    (almost) only real links, never all trips of a busy route or second.
+    """
     base = fct.select(
-        "trip_surrogate_id", *ROUTE,
+        "trip_surrogate_id",
+        F.struct(*[F.col(c) for c in ROUTE]).alias("route"),  # null-safe: structs compare nulls as equal
         wall_clock_micros("pickup_datetime").alias("pu_us"),
         wall_clock_micros("dropoff_datetime").alias("do_us"),
-    ).withColumn("bucket", F.floor(F.col("pu_us") / tolerance_micros).cast("long"))
-    # Null route values must match each other: join on a null-safe route key.
-    route_key = F.struct(*[F.col(c) for c in ROUTE])
+    ).select(
+        "*",
+        F.floor(F.col("pu_us") / tolerance_micros).cast("long").alias("pu_b"),
+        F.floor(F.col("do_us") / tolerance_micros).cast("long").alias("do_b"),
+    )
+    # Of two linked trips, the one with the earlier pickup bucket finds the
+    # other in its own or the next pickup bucket, and in the dropoff bucket
+    # before, at or after its own.
     left = base.select(
-        F.col("trip_surrogate_id").alias("a"), route_key.alias("route"),
-        F.col("pu_us").alias("a_pu"), F.col("do_us").alias("a_do"),
-        F.explode(F.array(F.col("bucket"), F.col("bucket") + 1)).alias("bucket"),
+        F.col("trip_surrogate_id").alias("a"), "route",
+        F.col("pu_us").alias("a_pu"), F.col("do_us").alias("a_do"), "pu_b", "do_b",
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("pu_step"),
+    ).select(
+        "*", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("do_step"),
+    ).select(
+        "a", "route", "a_pu", "a_do",
+        (F.col("pu_b") + F.col("pu_step")).alias("pu_b"),
+        (F.col("do_b") + F.col("do_step")).alias("do_b"),
     )
     right = base.select(
-        F.col("trip_surrogate_id").alias("b"), route_key.alias("route"),
-        F.col("pu_us").alias("b_pu"), F.col("do_us").alias("b_do"), "bucket",
+        F.col("trip_surrogate_id").alias("b"), "route",
+        F.col("pu_us").alias("b_pu"), F.col("do_us").alias("b_do"), "pu_b", "do_b",
     )
-    pairs = left.join(right, ["route", "bucket"]).where(
+    pairs = left.join(right, ["route", "pu_b", "do_b"]).where(
         (F.col("a") != F.col("b"))
         & (F.abs(F.col("a_pu") - F.col("b_pu")) < tolerance_micros)
         & (F.abs(F.col("a_do") - F.col("b_do")) < tolerance_micros)
