@@ -46,12 +46,14 @@ def key_window() -> Window:
 def trips_deduped(cleansed: DataFrame, time_ranges: int | None = None) -> DataFrame:
     """One record per trip key, the latest delivery winning, with ``trip_surrogate_id``.
 
-    With ``time_ranges`` the records are first range-partitioned by pickup
-    time into that many parts.  That single exchange also serves the key
-    window (the pickup time is part of the key), and each output part then
-    covers a contiguous stretch of time, so writing the result partitioned by
-    pickup date produces about one file per part instead of one per part and
-    date.
+    By default Spark hash-partitions by the key and, before the shuffle,
+    keeps only the first row per key within each task (a partial
+    ``WindowGroupLimit``), so a key repeated millions of times sends one row
+    per task.  With ``time_ranges`` the records are instead range-partitioned
+    by pickup time into that many parts: that single exchange also serves the
+    key window (the pickup time is part of the key) and each output part
+    covers a stretch of time, but copies are no longer collapsed before the
+    shuffle, so use it only where keys are not heavily repeated.
     """
     cols = cleansed.columns
     if time_ranges:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.config import DEFAULT_CONFIG, BuildConfig
-from fareline.operators import dedupe
 from fareline.operators import quality as q
 from fareline.plans import checks
 from fareline.plans.tables import TripInputs, TripTables
@@ -147,10 +146,6 @@ class TripBuild:
         if t.cleansed.rdd.getNumPartitions() < parallelism:
             t.__dict__["cleansed"] = t.cleansed.repartition(parallelism, *TRIP_KEY)
         self._publish("trips_cleansed")
-        # Range-partition the dedupe by pickup time: one exchange serves the key
-        # window, and the written trips come out ordered by time.
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        t.__dict__["deduped"] = dedupe.trips_deduped(t.cleansed, time_ranges=parts)
         self._publish("trips_deduped")
         self._gate("trips_deduped", lambda: [q.key_checks(t.deduped, "trips_deduped", "trip_surrogate_id")])
         self._publish("trips_enriched")
