@@ -24,8 +24,8 @@ from fareline.streaming import trips as stream_trips
 MART_NAMES = ("trips_by_time", "revenue_by_pickup_zone", "payment_type_behavior", "tip_rate_by_time")
 
 
-# Jobs in one session share the tables of an input folder: its staged trips and
-# fact are persisted on first use, so a series of answers reads and deduplicates
+# Jobs in one session share the tables of an input folder: its staged, deduplicated
+# and fact trips are persisted on first use, so a series of answers reads and deduplicates
 # the raw files once.  Set to False when the files of a folder change between jobs.
 SHARE_TABLES = True
 _SHARED: dict[tuple[str, str], TripTables] = {}
@@ -56,8 +56,10 @@ def _run_warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The trip fact computed once and checkpointed, for jobs that scan it several times."""
-    return _tables(spark, folder).fct.checkpoint()
+    """The trip fact for jobs that scan it several times: the shared persisted
+    fact, or else a checkpointed one so no pass recomputes it from the files."""
+    fct = _tables(spark, folder).fct
+    return fct if SHARE_TABLES else fct.checkpoint()
 
 
 def _marts(t: TripTables) -> dict[str, DataFrame]:

@@ -92,7 +92,9 @@ class TripBuild:
                  cfg: BuildConfig = DEFAULT_CONFIG):
         self.spark = spark
         self.warehouse = warehouse
-        self.tables = TripTables(spark, inputs, cfg)
+        # The staged trips feed both their checks and the cleansed table: keep
+        # them after the first scan instead of reading the raw files twice.
+        self.tables = TripTables(spark, inputs, cfg, persist=True)
         self.state = BuildState()
 
     def _gate(self, name: str, frames: Callable[[], list[DataFrame]]) -> None:
@@ -164,6 +166,7 @@ class TripBuild:
             self._publish(mart)
         if {"revenue_by_pickup_zone", "payment_type_behavior"} <= self.state.written.keys():
             self._gate("marts", lambda: checks.mart_checks(t))
+        t.release()
         return self.result()
 
     def result(self) -> DataFrame:

@@ -42,19 +42,30 @@ class TripInputs:
 class TripTables:
     """The trip tables of one set of inputs.
 
-    With ``persist`` the staged trips and the fact are kept (memory first,
-    then local disk) once computed, so several answers over the same inputs
-    scan the raw files and deduplicate once.  Lost cached blocks are
-    recomputed from the files.
+    With ``persist`` the staged trips, the deduplicated trips and the fact are
+    kept (memory first, then local disk) once computed, so several answers
+    over the same inputs scan the raw files and deduplicate once.  Lost cached
+    blocks are recomputed from the files.
     """
 
     spark: SparkSession
     inputs: TripInputs
     cfg: BuildConfig = field(default=DEFAULT_CONFIG)
     persist: bool = False
+    _persisted: list = field(default_factory=list, repr=False)
 
     def _kept(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+        if not self.persist:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop the persisted copies (they are recomputed if used again)."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, cfg: BuildConfig = DEFAULT_CONFIG,
@@ -98,7 +109,7 @@ class TripTables:
 
     @cached_property
     def deduped(self) -> DataFrame:
-        return dedupe.trips_deduped(self.cleansed)
+        return self._kept(dedupe.trips_deduped(self.cleansed))
 
     @cached_property
     def enriched(self) -> DataFrame:
