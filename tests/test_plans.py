@@ -10,6 +10,9 @@ FOLDER = f"{DATA_DIR}/sf0.001"
 
 
 def plan(df) -> str:
+    # Jobs of this session may have persisted the same tables; look at the plan
+    # Spark builds from the files, not at a cached copy.
+    df.sparkSession.catalog.clearCache()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
