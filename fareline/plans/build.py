@@ -59,6 +59,15 @@ _DEPENDS = {
     "tip_rate_by_time": ("fct_trips",),
 }
 
+CHECK_RESULT_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("check_name", T.StringType()),
+    T.StructField("severity", T.StringType()),
+    T.StructField("failures", T.LongType()),
+    T.StructField("status", T.StringType()),
+])
+
 BUILD_RESULT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("written", T.BooleanType()),
@@ -72,7 +81,7 @@ class BuildState:
 
     written: dict[str, int] = field(default_factory=dict)
     failed: set[str] = field(default_factory=set)
-    check_rows: list[tuple] = field(default_factory=list)
+    check_rows: list[dict] = field(default_factory=list)
 
     def blocked(self, table: str) -> bool:
         return any(d in self.failed for d in _DEPENDS.get(table, ()))
@@ -81,7 +90,7 @@ class BuildState:
 def _error_failures(check_frames: list[DataFrame], state: BuildState) -> bool:
     """Run a group of checks (one small job); True when an error check fails."""
     rows = q.union_checks(check_frames).collect()
-    state.check_rows.extend(tuple(r) for r in rows)
+    state.check_rows.extend(r.asDict() for r in rows)
     return any(r["severity"] == q.ERROR and r["failures"] > 0 for r in rows)
 
 
@@ -108,7 +117,9 @@ class TripBuild:
         tagged = [f.withColumn("_gated", F.lit(name)) for name, fs in frames.items() for f in fs]
         rows = q.union_checks(tagged).collect()
         for r in rows:
-            self.state.check_rows.append(tuple(r)[:-1])
+            row = r.asDict()
+            row.pop("_gated")
+            self.state.check_rows.append(row)
             if r["severity"] == q.ERROR and r["failures"] > 0:
                 self.state.failed.add(r["_gated"])
 
@@ -167,8 +178,16 @@ class TripBuild:
         if {"revenue_by_pickup_zone", "payment_type_behavior"} <= self.state.written.keys():
             self._gate("marts", lambda: checks.mart_checks(t))
         t.release()
+        self._record_checks()
         return self.result()
 
+    def _record_checks(self) -> None:
+        """Publish this run's check results (a few dozen rows) beside the tables."""
+        rows = [(r["table_name"], r["column_name"], r["check_name"], r["severity"], r["failures"],
+                 "pass" if r["failures"] == 0 else r["severity"]) for r in self.state.check_rows]
+        report = self.spark.createDataFrame(rows, CHECK_RESULT_SCHEMA)
+        self.warehouse.write(report.coalesce(1), "build_checks")
+
     def result(self) -> DataFrame:
         rows = [(name, name in self.state.written, self.state.written.get(name)) for name in BUILT_TABLES]
         return self.spark.createDataFrame(rows, BUILD_RESULT_SCHEMA)

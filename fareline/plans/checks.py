@@ -111,9 +111,10 @@ def fact_checks(t: TripTables) -> list[DataFrame]:
 
 
 def mart_checks(t: TripTables) -> list[DataFrame]:
-    return [q.mart_key_checks(t.revenue_by_pickup_zone, t.dim_zone, t.payment_type_behavior,
-                              t.staged_payment_types, t.cfg)
-            .withColumn("severity", F.lit(q.ERROR))]
+    checks = q.mart_key_checks(t.revenue_by_pickup_zone, t.dim_zone, t.payment_type_behavior,
+                               t.staged_payment_types, t.cfg)
+    return [checks.select("table_name", "column_name", "check_name",
+                          F.lit(q.ERROR).alias("severity"), "failures")]
 
 
 def quality_report(t: TripTables) -> DataFrame:

@@ -49,3 +49,5 @@ def test_full_build_rerun_gives_same_tables(spark):
     second = {r["table_name"]: r["row_count"] for r in full_build(spark, TripInputs.in_folder(FOLDER), wh).collect()}
     assert first == second
     assert not diff([tuple(r) for r in wh.read("fct_trips").collect()], fct)
+    checks = wh.read("build_checks").collect()
+    assert checks and all(r["status"] in ("pass", "warn") for r in checks)
