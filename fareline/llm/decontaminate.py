@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 MATCHES_TYPE = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 BASE = 0x9E3779B97F4A7C15
-FLAG_BITS = 22
+FLAG_BITS = 20
 
 
 def normalized(text: str) -> str:
@@ -48,6 +48,16 @@ def gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     return out
 
 
+def bucket(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The leading ``bits`` of each hash."""
+    return (hashes >> np.uint64(64 - bits)).view(np.int64)
+
+
+def flagged(hashes: np.ndarray, flags: np.ndarray) -> np.ndarray:
+    """The flag of each hash's bucket; ``flags`` has one byte for each of a power of two buckets."""
+    return flags.take(bucket(hashes, len(flags).bit_length() - 1), mode="wrap").view(np.bool_)
+
+
 @dataclass
 class ItemIndex:
     """The q-grams of a block of items: hashes in order, and whose they are."""
@@ -92,13 +102,13 @@ class ItemIndex:
     def flags(self) -> np.ndarray:
         """One byte for each bucket of hashes, set where the index has any."""
         flags = np.zeros(1 << FLAG_BITS, np.uint8)
-        flags[self.hashes >> np.uint64(64 - FLAG_BITS)] = 1
+        flags[bucket(self.hashes, FLAG_BITS)] = 1
         return flags
 
     def candidates(self, codes: np.ndarray, flags: np.ndarray) -> list[tuple[int, int]]:
         """(item, lowest diagonal) of the bands that share enough q-grams with a text."""
         h = gram_hashes(codes, self.q)
-        at = np.flatnonzero(flags[h >> np.uint64(64 - FLAG_BITS)])
+        at = np.flatnonzero(flagged(h, flags))
         if not len(at):
             return []
         k = np.minimum(np.searchsorted(self.hashes, h[at]), len(self.hashes) - 1)

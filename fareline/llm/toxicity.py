@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.decontaminate import gram_hashes, letters, normalized
+from fareline.llm.decontaminate import bucket, flagged, gram_hashes, letters, normalized
 from fareline.llm.labelled import labelled_texts
 from fareline.sources.warehouse import Warehouse, shared_folder
 
@@ -31,13 +31,13 @@ def gram_sets(text: str | None, flags: np.ndarray | None = None) -> np.ndarray:
     found = []
     for size in SIZES:
         h = gram_hashes(codes, size)
-        found.append(h if flags is None else h[flags[h >> np.uint64(64 - FLAG_BITS)] != 0])
+        found.append(h if flags is None else h[flagged(h, flags)])
     return np.unique(np.concatenate(found))
 
 
 def flags_of(features: np.ndarray) -> np.ndarray:
     flags = np.zeros(1 << FLAG_BITS, np.uint8)
-    flags[features >> np.uint64(64 - FLAG_BITS)] = 1
+    flags[bucket(features, FLAG_BITS)] = 1
     return flags
 
 
