@@ -24,20 +24,8 @@ from fareline.streaming import trips as stream_trips
 MART_NAMES = ("trips_by_time", "revenue_by_pickup_zone", "payment_type_behavior", "tip_rate_by_time")
 
 
-# Jobs in one session share the tables of an input folder: its staged, deduplicated
-# and fact trips are persisted on first use, so a series of answers reads and deduplicates
-# the raw files once.  Set to False when the files of a folder change between jobs.
-SHARE_TABLES = True
-_SHARED: dict[tuple[str, str], TripTables] = {}
-
-
 def _tables(spark: SparkSession, folder: str) -> TripTables:
-    if not SHARE_TABLES:
-        return TripTables.in_folder(spark, folder)
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _SHARED:
-        _SHARED[key] = TripTables.in_folder(spark, folder, persist=True)
-    return _SHARED[key]
+    return TripTables.in_folder(spark, folder)
 
 
 def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -56,13 +44,15 @@ def _run_warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The trip fact for jobs that scan it several times: the shared persisted
-    fact, or else a checkpointed one so no pass recomputes it from the files."""
-    fct = _tables(spark, folder).fct
-    return fct if SHARE_TABLES else fct.checkpoint()
+    """The trip fact for jobs that scan it several times, checkpointed so that no pass recomputes it."""
+    shared_folder(spark)
+    return _tables(spark, folder).fct.checkpoint()
 
 
-def _marts(t: TripTables) -> dict[str, DataFrame]:
+def _marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All marts, from one computation of the fact."""
+    t = _tables(spark, folder)
+    t.fct = _fact(spark, folder)
     return {name: getattr(t, name) for name in MART_NAMES}
 
 
@@ -256,6 +246,11 @@ def top_zones(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.top_zones(_tables(spark, folder).revenue_by_pickup_zone)
 
 
+def top_zones_by_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 top pickup zones for every metric and borough that a dashboard offers."""
+    return analytics.top_zones_by_metric(_tables(spark, folder).revenue_by_pickup_zone)
+
+
 def top_zones_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.top_zones_by_borough(_tables(spark, folder).revenue_by_pickup_zone)
 
@@ -353,20 +348,15 @@ def full_build(spark: SparkSession, folder: str) -> DataFrame:
 def export_mart_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four marts as Parquet snapshots under the warehouse's snapshot folder."""
     out = _build_warehouse(spark, folder).path("snapshots")
-    return snapshots.export_marts(spark, _marts(_tables(spark, folder)), out)
+    return snapshots.export_marts(spark, _marts(spark, folder), out)
 
 
 def read_mart_with_fallback(spark: SparkSession, folder: str, mart: str = "trips_by_time") -> DataFrame:
-    """Serve a mart the way a dashboard host without the warehouse does.
-
-    The mart's snapshot is exported into a fresh run folder whose warehouse
-    holds no tables, so the mart is served from the snapshot; with a warehouse
-    that has the table, ``snapshots.read_mart`` serves the table instead.
-    """
-    run = _run_warehouse(spark, "read_mart_with_fallback")
-    snap = run.path("snapshots")
-    snapshots.export_marts(spark, {mart: getattr(_tables(spark, folder), mart)}, snap)
-    return snapshots.read_mart(spark, mart, Warehouse(spark, run.path("warehouse")), snap)
+    """A mart as last built, or else its snapshot; with neither, snapshots are exported first."""
+    built, folders = _build_warehouse(spark, folder), _build_warehouse(spark, folder).path("snapshots")
+    if not built.exists(mart) and not built.exists(f"snapshots/{mart}"):
+        snapshots.export_marts(spark, _marts(spark, folder), folders)
+    return snapshots.read_mart(spark, mart, built, folders)
 
 
 # Exploration, audit and graph ------------------------------------------------------

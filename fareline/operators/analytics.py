@@ -183,6 +183,29 @@ def top_zones(zone_mart: DataFrame, metric: str = "total_revenue_usd", n: int =
     )
 
 
+def top_zones_by_metric(zone_mart: DataFrame, n: int = 50) -> DataFrame:
+    """For every metric and every choice of borough, or 'All', its n zones with the greatest metric.
+
+    Each zone is ranked once among all and once in its borough, so 'All' holds
+    zones without a borough too, and stays apart from a borough of that name.
+    """
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("decimal(18,2)").alias("metric_value"))
+                        for m in TOP_ZONE_METRICS])
+    choices = F.array(F.struct(F.lit(True).alias("everywhere"), F.lit("All").alias("borough_choice")),
+                      F.struct(F.lit(False), F.col("pickup_borough")))
+    w = Window.partitionBy("metric", "everywhere", "borough_choice").orderBy(
+        F.col("metric_value").desc_nulls_last(), F.col("pickup_location_id").asc())
+    choice = F.inline(choices)
+    return (
+        zone_mart.select("*", F.inline(metrics)).select("*", choice)
+        .where(F.col("borough_choice").isNotNull())
+        .select("metric", "borough_choice", F.row_number().over(w).alias("rank"), "metric_value",
+                "pickup_location_id", "pickup_zone_name", "pickup_borough", "trip_count",
+                "total_revenue_usd", "avg_fare_usd")
+        .where(F.col("rank") <= n)
+    )
+
+
 def top_zones_by_borough(zone_mart: DataFrame, n: int = 15) -> DataFrame:
     """Per pickup borough, its n zones with the greatest revenue, ranked within it."""
     w = Window.partitionBy("pickup_borough").orderBy(

@@ -67,18 +67,20 @@ def trips_deduped(cleansed: DataFrame, time_ranges: int | None = None) -> DataFr
 
 
 def dedupe_discards(cleansed: DataFrame) -> DataFrame:
-    """Every cleansed record deduplication drops, with the file of the copy it kept."""
-    w = key_window()
+    """Every cleansed record deduplication drops, with the file of the copy it kept.
+
+    Equal records are counted before any shuffle, and so are the losers of a
+    key, so a record repeated many times is not gathered in one task.
+    """
     cols = cleansed.columns
-    return (
-        cleansed.select(
-            *cols,
-            F.row_number().over(w).alias("_rank"),
-            F.first("source_filename").over(w).alias("kept_source_filename"),
-        )
-        .where(F.col("_rank") > 1)
-        .select(*cols, "kept_source_filename")
-    )
+    variants = cleansed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    winners = cleansed.withColumn("_rank", F.row_number().over(key_window())).where("_rank = 1").select(
+        F.struct(*TRIP_KEY).alias("_key"), F.struct(*cols).alias("_kept"))
+    met = variants.withColumn("_key", F.struct(*TRIP_KEY)).join(winners, "_key")
+    dropped = F.col("_copies") - F.struct(*cols).eqNullSafe(F.col("_kept")).cast("long")
+    return met.where(dropped > 0).select(
+        *cols, F.col("_kept.source_filename").alias("kept_source_filename"),
+        F.explode(F.sequence(F.lit(1), dropped)).alias("_copy")).drop("_copy")
 
 
 def key_collisions(cleansed: DataFrame) -> DataFrame:

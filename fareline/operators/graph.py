@@ -67,8 +67,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d")
         ).first()["d"]
         if delta is not None and delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change after {max_iter} steps")
 
 
 def zone_flow_rank(fct: DataFrame, damping: float = 0.85) -> DataFrame:

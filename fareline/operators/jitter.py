@@ -4,12 +4,9 @@ Two trips are linked when vendor, pickup zone and dropoff zone are equal (a
 null equals a null) and both their pickup and their dropoff times differ by
 less than a second.  Clusters are the connected components of these links.
 
-Candidate pairs come from a band join: each trip is keyed by route and by
-the second of both its pickup and its dropoff, and meets only trips in
-neighbouring seconds on both axes, so the join pairs only trips that are
-(nearly) links already.
-Components are then found by min-label propagation over the (few) links,
-checkpointing the label table each round.
+Trips of one route whose pickups lie in one second, and their dropoffs too,
+are all linked, so each is tied to the first of them.  Only times in
+neighbouring seconds are compared in pairs, each distinct pair of times once.
 """
 
 from __future__ import annotations
@@ -18,93 +15,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.calendar import wall_clock_micros
+from fareline.operators.components import connected_components
 from fareline.sources.trips import TRIP_KEY
-from fareline.sources.warehouse import shared_folder
 
 ROUTE = ("vendor_id", "pickup_location_id", "dropoff_location_id")
 SECOND = 1_000_000
 
 
 def jitter_links(fct: DataFrame, tolerance_micros: int = SECOND) -> DataFrame:
-    """(a, b): ids of linked trips, each unordered pair once.
-
-    Trips are keyed by route and by the tolerance-sized buckets of both their
-    pickup and their dropoff time, and probe only neighbouring buckets, so a
-    pair can only meet when both times are within two buckets: the join emits
-    (almost) only real links, never all trips of a busy route or second.
-    """
-    base = fct.select(
-        "trip_surrogate_id",
+    """(a, b): ids of linked trips; as many links as it takes to connect what belongs together."""
+    cell = ("route", "pu_b", "do_b")
+    trips = fct.select(
+        F.col("trip_surrogate_id").alias("id"),
         F.struct(*[F.col(c) for c in ROUTE]).alias("route"),  # null-safe: structs compare nulls as equal
-        wall_clock_micros("pickup_datetime").alias("pu_us"),
-        wall_clock_micros("dropoff_datetime").alias("do_us"),
+        wall_clock_micros("pickup_datetime").alias("pu"),
+        wall_clock_micros("dropoff_datetime").alias("do"),
     ).select(
         "*",
-        F.floor(F.col("pu_us") / tolerance_micros).cast("long").alias("pu_b"),
-        F.floor(F.col("do_us") / tolerance_micros).cast("long").alias("do_b"),
-    )
-    # Of two linked trips, the one with the earlier pickup bucket finds the
-    # other in its own or the next pickup bucket, and in the dropoff bucket
-    # before, at or after its own.
-    left = base.select(
-        F.col("trip_surrogate_id").alias("a"), "route",
-        F.col("pu_us").alias("a_pu"), F.col("do_us").alias("a_do"), "pu_b", "do_b",
-        F.explode(F.array(F.lit(0), F.lit(1))).alias("pu_step"),
-    ).select(
-        "*", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("do_step"),
-    ).select(
-        "a", "route", "a_pu", "a_do",
-        (F.col("pu_b") + F.col("pu_step")).alias("pu_b"),
-        (F.col("do_b") + F.col("do_step")).alias("do_b"),
-    )
-    right = base.select(
-        F.col("trip_surrogate_id").alias("b"), "route",
-        F.col("pu_us").alias("b_pu"), F.col("do_us").alias("b_do"), "pu_b", "do_b",
+        F.floor(F.col("pu") / tolerance_micros).cast("long").alias("pu_b"),
+        F.floor(F.col("do") / tolerance_micros).cast("long").alias("do_b"),
     )
-    pairs = left.join(right, ["route", "pu_b", "do_b"]).where(
-        (F.col("a") != F.col("b"))
-        & (F.abs(F.col("a_pu") - F.col("b_pu")) < tolerance_micros)
-        & (F.abs(F.col("a_do") - F.col("b_do")) < tolerance_micros)
-    )
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def connected_labels(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label every node with the least label in its component.
-
-    ``nodes`` holds (id, label) with comparable labels; ``links`` holds (a, b).
-    Each round a node takes the least label among itself and its neighbours;
-    it stops when no label changes.
-    """
-    shared_folder(nodes.sparkSession)
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint()
-    labels = nodes.checkpoint()
-    for _ in range(max_rounds):
-        incoming = both.join(labels.withColumnRenamed("id", "a"), "a").groupBy(
-            F.col("b").alias("id")).agg(F.min("label").alias("nl"))
-        new = labels.join(incoming, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+    first = trips.groupBy(*cell).agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    inside = trips.join(first, list(cell)).where("id != b").select(F.col("id").alias("a"), "b")
+    times = trips.groupBy(*cell, "pu", "do").agg(F.min("id").alias("id"))
+    ahead = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(d).alias("d")) for p, d in ((0, 1), (1, -1), (1, 0), (1, 1))])
+    near = times.select(F.col("id").alias("a"), "route", F.col("pu").alias("a_pu"), F.col("do").alias("a_do"),
+                        "pu_b", "do_b", F.inline(ahead)).select(
+        "a", "route", "a_pu", "a_do", (F.col("pu_b") + F.col("p")).alias("pu_b"), (F.col("do_b") + F.col("d")).alias("do_b"))
+    across = near.join(times, list(cell)).where(
+        (F.abs(F.col("a_pu") - F.col("pu")) < tolerance_micros)
+        & (F.abs(F.col("a_do") - F.col("do")) < tolerance_micros)).select("a", F.col("id").alias("b"))
+    return inside.union(across)
 
 
 def jitter_duplicate_clusters(fct: DataFrame, tolerance_micros: int = SECOND) -> DataFrame:
     """Fact trips in clusters of two or more, with each cluster's first pickup and size."""
-    links = jitter_links(fct, tolerance_micros).checkpoint()
-    ids = links.select(F.col("a").alias("id")).union(links.select(F.col("b").alias("id"))).distinct()
-    trips = fct.select(F.col("trip_surrogate_id").alias("id"), *TRIP_KEY)
-    linked = trips.join(ids, "id")
-    nodes = linked.select("id", F.struct("pickup_datetime", "id").alias("label"))
-    labels = connected_labels(nodes, links)
-    sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return linked.join(labels, "id").join(sized, "label").select(
-        *TRIP_KEY,
-        F.col("label.pickup_datetime").alias("cluster_first_pickup"),
-        F.col("cluster_size").cast("long"),
-    )
+    clusters = connected_components(jitter_links(fct, tolerance_micros))
+    trips = fct.select(F.col("trip_surrogate_id").alias("id"), *TRIP_KEY).join(clusters, "id")
+    sized = trips.groupBy("component").agg(
+        F.min("pickup_datetime").alias("cluster_first_pickup"), F.count(F.lit(1)).alias("cluster_size"))
+    return trips.join(sized, "component").select(
+        *TRIP_KEY, "cluster_first_pickup", F.col("cluster_size").cast("long"))

@@ -23,7 +23,6 @@ from fareline.config import DEFAULT_CONFIG, BuildConfig
 from fareline.operators import quality as q
 from fareline.plans import checks
 from fareline.plans.tables import TripInputs, TripTables
-from fareline.sources.trips import TRIP_KEY
 from fareline.sources.warehouse import Warehouse
 
 BUILT_TABLES = (
@@ -101,9 +100,7 @@ class TripBuild:
                  cfg: BuildConfig = DEFAULT_CONFIG):
         self.spark = spark
         self.warehouse = warehouse
-        # The staged trips feed both their checks and the cleansed table: keep
-        # them after the first scan instead of reading the raw files twice.
-        self.tables = TripTables(spark, inputs, cfg, persist=True)
+        self.tables = TripTables(spark, inputs, cfg)
         self.state = BuildState()
 
     def _gate(self, name: str, frames: Callable[[], list[DataFrame]]) -> None:
@@ -123,6 +120,16 @@ class TripBuild:
             if r["severity"] == q.ERROR and r["failures"] > 0:
                 self.state.failed.add(r["_gated"])
 
+    def _gate_same_rows(self, name: str, source: str) -> None:
+        """Fail a table that has not one row for each of its source: with unique lookup keys, its own stay unique."""
+        if name in self.state.written:
+            off = abs(self.state.written[name] - self.state.written[source])
+            self.state.check_rows.append({
+                "table_name": name, "column_name": "trip_surrogate_id", "check_name": "one_row_per_source_row",
+                "severity": q.ERROR, "failures": off})
+            if off:
+                self.state.failed.add(name)
+
     def _publish(self, name: str) -> None:
         if self.state.blocked(name):
             self.state.failed.add(name)
@@ -138,11 +145,7 @@ class TripBuild:
         t = self.tables
         # Checks on the staged inputs run together as one job.
         self._gate_tables({
-            "staged_trips": checks.staged_trip_checks(t)[:2],
-            "staged_zones": checks.staged_lookup_checks(t)[0:2],
-            "staged_payment_types": checks.staged_lookup_checks(t)[2:4],
-            "staged_rate_codes": checks.staged_lookup_checks(t)[4:6],
-        })
+            "staged_trips": checks.staged_trip_checks(t), **checks.staged_lookup_checks(t)})
 
         self._publish("dim_date")
         self._publish("dim_zone")
@@ -152,32 +155,20 @@ class TripBuild:
                                  q.key_checks(t.dim_zone, "dim_zone", "location_id")]
         self._gate_tables(gates)
 
-        # Few large input files scan as few tasks; spread the cleansed records
-        # over the cluster by trip key before writing so the write runs in
-        # parallel.  Many input splits (the usual case) need no such step.
-        parallelism = self.spark.sparkContext.defaultParallelism
-        if t.cleansed.rdd.getNumPartitions() < parallelism:
-            t.__dict__["cleansed"] = t.cleansed.repartition(parallelism, *TRIP_KEY)
         self._publish("trips_cleansed")
+        self._gate("trips_cleansed", lambda: checks.cleansed_checks(t))
         self._publish("trips_deduped")
         self._gate("trips_deduped", lambda: [q.key_checks(t.deduped, "trips_deduped", "trip_surrogate_id")])
         self._publish("trips_enriched")
-        self._gate("trips_enriched",
-                   lambda: [q.key_checks(t.enriched, "trips_enriched", "trip_surrogate_id")])
+        self._gate_same_rows("trips_enriched", "trips_deduped")
         self._publish("fct_trips")
         if "dim_zone" in self.state.failed or "dim_zone" not in self.state.written:
             self.state.failed.add("fct_trips")
-        self._gate("fct_trips", lambda: [
-            q.key_checks(t.fct, "fct_trips", "trip_surrogate_id"),
-            q.report_row("fct_trips", "pickup_datetime", "pickup_before_dropoff", q.ERROR,
-                         q.pickup_not_before_dropoff(t.fct)),
-            checks.fact_checks(t)[1],
-        ])
+        self._gate("fct_trips", lambda: checks.fact_checks(t))
         for mart in ("trips_by_time", "revenue_by_pickup_zone", "payment_type_behavior", "tip_rate_by_time"):
             self._publish(mart)
         if {"revenue_by_pickup_zone", "payment_type_behavior"} <= self.state.written.keys():
             self._gate("marts", lambda: checks.mart_checks(t))
-        t.release()
         self._record_checks()
         return self.result()
 

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from fareline.operators import quality as q
 from fareline.operators.dedupe import key_collisions
 from fareline.plans.tables import TripTables
+from fareline.sources.lookups import read_payment_types, read_rate_codes
 
 REPORT_COLUMNS = ("check_name", "table_name", "column_name", "severity", "failures", "status")
 
 
 def code_list_checks(t: TripTables) -> list[DataFrame]:
     """Key and label checks on the payment and rate code lists as delivered."""
-    pay = t.spark.read.parquet(t.inputs.lookups.payment_types)
-    rate = t.spark.read.parquet(t.inputs.lookups.rate_codes)
+    pay = read_payment_types(t.spark, t.inputs.lookups)
+    rate = read_rate_codes(t.spark, t.inputs.lookups)
     return [
         q.key_checks(pay, "payment_types", "payment_type_code"),
         q.not_null_counts(pay, "payment_types", ["payment_type_label"]),
@@ -50,15 +51,12 @@ def staged_trip_checks(t: TripTables) -> list[DataFrame]:
     return [q.not_null_counts(staged, "staged_trips", q.REQUIRED_TRIP_COLUMNS), accepted_rows, ranges]
 
 
-def staged_lookup_checks(t: TripTables) -> list[DataFrame]:
-    return [
-        q.key_checks(t.staged_zones, "staged_zones", "location_id"),
-        q.not_null_counts(t.staged_zones, "staged_zones", ["borough"]),
-        q.key_checks(t.staged_payment_types, "staged_payment_types", "payment_type"),
-        q.not_null_counts(t.staged_payment_types, "staged_payment_types", ["payment_type_label"]),
-        q.key_checks(t.staged_rate_codes, "staged_rate_codes", "rate_code_id"),
-        q.not_null_counts(t.staged_rate_codes, "staged_rate_codes", ["rate_code_label"]),
-    ]
+def staged_lookup_checks(t: TripTables) -> dict[str, list[DataFrame]]:
+    """By table, so that a build can gate each lookup on its own checks."""
+    keys = {"staged_zones": ("location_id", "borough"), "staged_payment_types": ("payment_type", "payment_type_label"),
+            "staged_rate_codes": ("rate_code_id", "rate_code_label")}
+    return {name: [q.key_checks(getattr(t, name), name, key), q.not_null_counts(getattr(t, name), name, [label])]
+            for name, (key, label) in keys.items()}
 
 
 def dimension_checks(t: TripTables) -> list[DataFrame]:
@@ -120,7 +118,7 @@ def mart_checks(t: TripTables) -> list[DataFrame]:
 def quality_report(t: TripTables) -> DataFrame:
     """Every check with its table, column, severity, failure count and status."""
     parts = [
-        *code_list_checks(t), *staged_trip_checks(t), *staged_lookup_checks(t),
+        *code_list_checks(t), *staged_trip_checks(t), *sum(staged_lookup_checks(t).values(), []),
         *dimension_checks(t), *cleansed_checks(t), *silver_key_checks(t), *fact_checks(t),
         *mart_checks(t),
     ]

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.config import DEFAULT_CONFIG, BuildConfig
@@ -40,42 +39,20 @@ class TripInputs:
 
 @dataclass
 class TripTables:
-    """The trip tables of one set of inputs.
-
-    With ``persist`` the staged trips, the deduplicated trips and the fact are
-    kept (memory first, then local disk) once computed, so several answers
-    over the same inputs scan the raw files and deduplicate once.  Lost cached
-    blocks are recomputed from the files.
-    """
+    """The trip tables of one set of inputs, read from the files each time an action runs."""
 
     spark: SparkSession
     inputs: TripInputs
     cfg: BuildConfig = field(default=DEFAULT_CONFIG)
-    persist: bool = False
-    _persisted: list = field(default_factory=list, repr=False)
-
-    def _kept(self, df: DataFrame) -> DataFrame:
-        if not self.persist:
-            return df
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(kept)
-        return kept
-
-    def release(self) -> None:
-        """Drop the persisted copies (they are recomputed if used again)."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, cfg: BuildConfig = DEFAULT_CONFIG,
-                  persist: bool = False) -> TripTables:
-        return cls(spark, TripInputs.in_folder(folder), cfg, persist)
+    def in_folder(cls, spark: SparkSession, folder: str, cfg: BuildConfig = DEFAULT_CONFIG) -> TripTables:
+        return cls(spark, TripInputs.in_folder(folder), cfg)
 
     # Staging -------------------------------------------------------------
     @cached_property
     def staged_trips(self) -> DataFrame:
-        return self._kept(read_staged_trips(self.spark, self.inputs.trips))
+        return read_staged_trips(self.spark, self.inputs.trips)
 
     @cached_property
     def staged_zones(self) -> DataFrame:
@@ -109,7 +86,7 @@ class TripTables:
 
     @cached_property
     def deduped(self) -> DataFrame:
-        return self._kept(dedupe.trips_deduped(self.cleansed))
+        return dedupe.trips_deduped(self.cleansed)
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -121,7 +98,7 @@ class TripTables:
     # Gold ----------------------------------------------------------------
     @cached_property
     def fct(self) -> DataFrame:
-        return self._kept(enrich.fct_trips(self.enriched))
+        return enrich.fct_trips(self.enriched)
 
     @cached_property
     def dim_zone(self) -> DataFrame:

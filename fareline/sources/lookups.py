@@ -47,6 +47,16 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_payment_types(spark: SparkSession, files: LookupFiles) -> DataFrame:
+    """The payment code list as delivered."""
+    return _read(spark, files.payment_types, PAYMENT_TYPE_LAYOUT)
+
+
+def read_rate_codes(spark: SparkSession, files: LookupFiles) -> DataFrame:
+    """The rate code list as delivered."""
+    return _read(spark, files.rate_codes, RATE_CODE_LAYOUT)
+
+
 def stage_zones(raw: DataFrame) -> DataFrame:
     """Zone lookup under canonical names; texts are copied unchanged."""
     return raw.select(
@@ -76,8 +86,8 @@ def read_staged_zones(spark: SparkSession, files: LookupFiles) -> DataFrame:
 
 
 def read_staged_payment_types(spark: SparkSession, files: LookupFiles) -> DataFrame:
-    return stage_payment_types(_read(spark, files.payment_types, PAYMENT_TYPE_LAYOUT))
+    return stage_payment_types(read_payment_types(spark, files))
 
 
 def read_staged_rate_codes(spark: SparkSession, files: LookupFiles) -> DataFrame:
-    return stage_rate_codes(_read(spark, files.rate_codes, RATE_CODE_LAYOUT))
+    return stage_rate_codes(read_rate_codes(spark, files))

@@ -123,6 +123,9 @@ def _stage_column(raw: DataFrame) -> list[Column]:
             cols.append(F.col("_metadata.file_path").alias(name))
         elif src is None:
             cols.append(F.lit(None).cast(dtype).alias(name))
+        elif name == "source_filename":
+            # A declared column is null in files that lack it.
+            cols.append(F.coalesce(F.col(f"`{src}`").cast(dtype), F.col("_metadata.file_path")).alias(name))
         else:
             cols.append(F.col(f"`{src}`").cast(dtype).alias(name))
     return cols

@@ -30,7 +30,7 @@ def _file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per
     return reader.parquet(path)
 
 
-def staged_trip_stream(spark: SparkSession, files: TripFiles, files_per_batch: int = 1) -> DataFrame:
+def staged_trip_stream(spark: SparkSession, files: TripFiles, files_per_batch: int = 1000) -> DataFrame:
     """Staged trip records of both layouts as one streaming DataFrame."""
     parts = [stage_raw_trips(_file_stream(spark, p, CURRENT_LAYOUT, files_per_batch)) for p in files.current]
     parts += [stage_raw_trips(_file_stream(spark, p, LEGACY_LAYOUT, files_per_batch)) for p in files.legacy]

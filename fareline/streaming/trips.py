@@ -51,7 +51,7 @@ def stream_rejected_rows(spark: SparkSession, inputs: TripInputs, warehouse: War
 
 def _rewrite_each_batch(warehouse: Warehouse, table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        warehouse.write(batch.coalesce(1), table)
+        warehouse.write(batch.repartition(1), table)
     return write
 
 

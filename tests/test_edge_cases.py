@@ -13,13 +13,6 @@ LOOKUPS = f"{DATA_DIR}/sf0.001"
 T = dt.datetime
 
 
-@pytest.fixture(autouse=True)
-def fresh_tables(monkeypatch):
-    # These cases rewrite the files of one folder between jobs, so jobs must not
-    # share tables computed from earlier files.
-    monkeypatch.setattr(jobs, "SHARE_TABLES", False)
-
-
 def run(spark, scratch, job, current, legacy=()):
     folder = write_inputs(scratch, LOOKUPS, current, legacy)
     return [r.asDict() for r in getattr(jobs, job)(spark, folder).collect()]

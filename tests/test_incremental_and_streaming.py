@@ -7,6 +7,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from compare import diff
 from conftest import DATA_DIR
@@ -57,6 +58,44 @@ def test_incremental_load_job_reports_table_sizes(spark):
     assert rows["trips_by_time"] == full.trips_by_time.count()
 
 
+@pytest.mark.parametrize("step", range(1, 9))
+def test_load_stopped_at_any_write_and_restarted_equals_full_build(spark, monkeypatch, step):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="fareline-stop-"))
+    load = IncrementalLoad(spark, TripInputs.in_folder(SOURCE), wh)
+    files = load.pending_files()
+    load.run(files[:2])
+    before = load.stored("trips_by_time").count()
+    writes, write = [], DataFrameWriter.parquet
+
+    def stopping(self, path, *args, **kwargs):
+        writes.append(path)
+        if len(writes) == step:
+            raise RuntimeError("stopped")
+        return write(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            load.run(files[2:])
+    assert load.stored("trips_by_time").count() == before
+    load.run()
+    full = batch(spark)
+    for stored, attr in TABLES[2:]:
+        same(load.stored(stored), getattr(full, attr))
+
+
+def test_files_without_an_embedded_name_are_known_by_their_path(spark, scratch):
+    parts, _ = _landing(scratch)
+    for i, part in enumerate(parts.values()):
+        pq.write_table(part.drop(["filename"]), f"{scratch}/current/month-{i}.parquet")
+    inputs = TripInputs(TripFiles(current=(f"{scratch}/current",)), LookupFiles.in_folder(SOURCE))
+    load = IncrementalLoad(spark, inputs, Warehouse(spark, f"{scratch}/store"))
+    assert [f.rsplit("/", 1)[1] for f in load.pending_files()] == [f"month-{i}.parquet" for i in range(len(parts))]
+    load.run()
+    assert load.pending_files() == []
+    same(load.stored("fct_trips"), TripTables(spark, inputs).fct)
+
+
 def _landing(scratch):
     """Split the delivered trips into one file per source file, in per-layout folders."""
     os.makedirs(f"{scratch}/current")

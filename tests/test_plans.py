@@ -29,6 +29,7 @@ def test_fact_plan(spark):
 def test_scan_prunes_columns(spark):
     text = plan(TripTables.in_folder(spark, FOLDER).staged_trips.select("pickup_location_id"))
     scans = re.findall(r"ReadSchema: struct<([^>]*)>", text)
+    scans = [s.replace(",_tmp_metadata_row_index:bigint", "") for s in scans]  # made by the reader, not in the files
     assert scans and all(s.split(":")[0] == "PULocationID" and s.count(":") == 1 for s in scans)
 
 
