@@ -26,12 +26,17 @@ FLAG_BITS = 20
 
 
 def gram_sets(text: str | None, flags: np.ndarray | None = None) -> np.ndarray:
-    """Distinct hashes of a text's n-grams; with ``flags`` only those in flagged buckets."""
+    """Distinct hashes of a text's n-grams; with ``flags`` only those in flagged buckets.
+
+    An n-gram may begin or end with the space around a word but never spans two words.
+    """
     codes = letters(f" {normalized(text or '')} ")
+    spaces = np.concatenate([[0], np.cumsum(codes == 32)])
     found = []
     for size in SIZES:
         h = gram_hashes(codes, size)
-        found.append(h if flags is None else h[flagged(h, flags)])
+        wanted = spaces[size - 1:len(h) + size - 1] == spaces[1:len(h) + 1]
+        found.append(h[wanted if flags is None else wanted & flagged(h, flags)])
     return np.unique(np.concatenate(found))
 
 
@@ -71,14 +76,16 @@ def _indexes(features: np.ndarray):
 
 
 def fit_logistic(rows: np.ndarray, labels: np.ndarray, penalty: float, steps: int = 25) -> tuple[np.ndarray, float]:
-    """Ridge-penalized logistic regression by Newton's method; the bias is not penalized."""
+    """Ridge-penalized logistic regression by Newton's method; both labels weigh the same, the bias is not penalized."""
+    toxic = max(1, labels.sum())
+    weigh = np.where(labels == 1, max(1, len(labels) - toxic) / toxic, 1.0)
     x = np.hstack([rows, np.ones((len(rows), 1))])
     ridge = np.append(np.full(rows.shape[1], penalty), 1e-6)
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - labels) + ridge * w
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge)
+        slope = x.T @ (weigh * (p - labels)) + ridge * w
+        curve = (x * (weigh * p * (1 - p))[:, None]).T @ x + np.diag(ridge)
         step = np.linalg.solve(curve, slope)
         w -= step
         if np.abs(step).max() < 1e-6:
@@ -86,7 +93,7 @@ def fit_logistic(rows: np.ndarray, labels: np.ndarray, penalty: float, steps: in
     return w[:-1], float(w[-1])
 
 
-def fit_toxicity(sample: DataFrame, features: int = 1000, min_share: float = 0.005,
+def fit_toxicity(sample: DataFrame, features: int = 2000, min_share: float = 0.005,
                  penalty: float = 1.0) -> ToxicityModel:
     """A model from a bounded ``sample`` (text, label) with labels 0 and 1.
 

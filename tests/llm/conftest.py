@@ -1,0 +1,19 @@
+import os
+
+import pytest
+
+DOCS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+@pytest.fixture(scope="session")
+def vocabulary():
+    return lambda name: os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+@pytest.fixture()
+def docs(spark):
+    """Makes a documents table from texts or (id, text, language) rows."""
+    def make(rows):
+        rows = [r if isinstance(r, tuple) else (i, r, "en") for i, r in enumerate(rows)]
+        return spark.createDataFrame([(i, t, lang, "s", None) for i, t, lang in rows], DOCS)
+    return make
