@@ -192,7 +192,7 @@ def top_zones_by_metric(zone_mart: DataFrame, n: int = 50) -> DataFrame:
     metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("decimal(18,2)").alias("metric_value"))
                         for m in TOP_ZONE_METRICS])
     choices = F.array(F.struct(F.lit(True).alias("everywhere"), F.lit("All").alias("borough_choice")),
-                      F.struct(F.lit(False), F.col("pickup_borough")))
+                      F.struct(F.lit(False).alias("everywhere"), F.col("pickup_borough").alias("borough_choice")))
     w = Window.partitionBy("metric", "everywhere", "borough_choice").orderBy(
         F.col("metric_value").desc_nulls_last(), F.col("pickup_location_id").asc())
     choice = F.inline(choices)

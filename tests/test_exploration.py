@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from conftest import DATA_DIR
+from fareline.operators import analytics
 from fareline import jobs
 from fareline.plans.tables import TripTables
 
@@ -83,3 +84,13 @@ def test_sample_is_deterministic_and_in_proportion(spark, fact):
     for ptype, n in fact.payment_type.astype("Int64").value_counts(dropna=False).items():
         k = int(kept.get(ptype, 0))
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
+
+
+def test_top_zones_for_every_metric_and_borough(spark):
+    kind = ("pickup_location_id int, pickup_zone_name string, pickup_borough string, trip_count long, "
+            "total_revenue_usd decimal(18,2), avg_fare_usd decimal(10,2)")
+    zones = spark.createDataFrame(
+        [(1, "a", "X", 5, None, None), (2, "b", "X", 9, None, None), (3, "c", None, 7, None, None)], kind)
+    rows = analytics.top_zones_by_metric(zones, n=2).where("metric = 'trip_count'").collect()
+    assert {(r["borough_choice"], r["rank"]): r["pickup_location_id"] for r in rows} == {
+        ("All", 1): 2, ("All", 2): 3, ("X", 1): 2, ("X", 2): 1}
