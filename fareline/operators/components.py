@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from fareline.sources.warehouse import shared_folder
 
 
+def with_least(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """``rows`` with ``least``, the least ``value`` of their group.
+
+    A plain join back to the groups would send a whole group to one task.  Here
+    the thousand largest groups are broadcast, and their rows are spread; any
+    other group has less than a thousandth of all rows.  ``group`` isn't null.
+    """
+    groups = rows.groupBy(group).agg(F.min(value).alias("_least"), F.count(F.lit(1)).alias("_rows"))
+    largest = groups.orderBy(F.desc("_rows")).limit(1000).select(group, F.col("_least").alias("_known"))
+    marked = rows.join(F.broadcast(largest), group, "left").withColumn("_lane", F.when(
+        F.col("_known").isNull(), F.lit(0)).otherwise(1 + F.pmod(F.xxhash64(value), F.lit(1000))).cast("int"))
+    others = groups.select(group, "_least", F.lit(0).alias("_lane"))
+    return marked.join(others, [group, "_lane"], "left").select(
+        *rows.columns, F.coalesce("_known", "_least").alias("least"))
+
+
 def _state(edges: DataFrame) -> tuple[int, object]:
     row = edges.agg(
         F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(20,0)"))
@@ -31,11 +47,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = _state(edges)
     while before[0]:
         both = edges.union(edges.select("root", "node"))
-        least = both.groupBy("node").agg(F.min("root").alias("least"))
-        greater = both.join(least, "node").where("root > node").select(
+        greater = with_least(both, "node", "root").where("root > node").select(
             F.col("root").alias("node"), F.least("least", "node").alias("root")).distinct()
-        least = greater.groupBy("node").agg(F.min("root").alias("least"))
-        edges = greater.join(least, "node").select(
+        edges = with_least(greater, "node", "root").select(
             F.explode(F.array(F.struct(F.col("node"), F.col("least").alias("root")),
                               F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("e")
         ).select("e.*").where("node != root").distinct().checkpoint()
