@@ -11,19 +11,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.operators.components import connected_components
+from fareline.operators.components import connected_components, with_least
 
 
-def block_pairs(members: DataFrame, group: list[str], size: int) -> DataFrame:
+def count_blocks(members: DataFrame, group: list[str], size: int) -> DataFrame:
+    """``members`` with ``blocks``: how many blocks of about ``size`` members their group makes."""
+    counts = members.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("blocks"))
+    return members.join(counts, group)
+
+
+def block_pairs(members: DataFrame) -> DataFrame:
     """``members`` once for each pair of blocks of its group that it takes part in.
 
-    Members of a group are dealt to blocks of about ``size`` by a hash of
-    ``key``.  Adds ``block``, this member's own, and ``left`` <= ``right``, the
-    pair of blocks: any two members of a group meet in exactly one pair of
-    blocks.  A group of up to ``size`` members is a single block.
+    Members of a group are dealt to its ``blocks`` by a hash of ``key``.  Adds
+    ``block``, this member's own, and ``left`` <= ``right``, the pair of
+    blocks: any two members of a group meet in exactly one pair of blocks.
     """
-    counts = members.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("blocks"))
-    dealt = members.join(counts, group).withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
     every = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(
         F.least("block", o).alias("left"), F.greatest("block", o).alias("right")))
     return dealt.select("*", F.inline(every)).drop("blocks")
@@ -76,8 +80,8 @@ def group_by_links(items: DataFrame, compared: DataFrame) -> DataFrame:
     found = classes.join(groups, "key", "left").join(links, "key", "left").select(
         "key", "least", F.coalesce("component", "key").alias("component"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).cast("long").alias("n_links"))
-    least = found.groupBy("component").agg(F.min("least").alias("group_id"))
+    grouped = with_least(found.withColumnRenamed("least", "first"), "component", "first")
     linked = items.where("key IS NOT NULL").join(
-        found.join(least, "component").select("key", "n_links", "group_id"), "key")
+        grouped.select("key", "n_links", F.col("least").alias("group_id")), "key")
     alone = items.where("key IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("group_id"))
     return linked.select("id", "n_links", "group_id").union(alone)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.blocks import block_pairs, found_links, group_by_links
+from fareline.llm.blocks import block_pairs, count_blocks, found_links, group_by_links
 from fareline.operators.components import connected_components
 from fareline.sources.warehouse import Warehouse, shared_folder
 
@@ -142,8 +142,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     sketched = store.write(texts.mapInArrow(sketch, "id long, key binary, signature array<int>"), "sketched")
     classes = store.write(sketched.where("key IS NOT NULL").groupBy("key").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature")), "classes")
-    candidates = connected_components(forest_candidates(
-        classes, trees, depth, prefix_for_recall(similarity, trees, depth, recall))).withColumnRenamed("id", "key")
+    candidates = count_blocks(connected_components(forest_candidates(
+        classes, trees, depth, prefix_for_recall(similarity, trees, depth, recall))).withColumnRenamed("id", "key"),
+        ["component"], block)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,14 +152,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
             # A repeated id may have other texts too.
             same = pa.array([fingerprint(g) == k.as_py() for g, k in zip(grams, batch["key"], strict=True)])
             yield pa.RecordBatch.from_arrays(
-                [batch["key"], batch["component"], batch["copies"],
+                [batch["key"], batch["component"], batch["blocks"], batch["copies"],
                  pa.array([g.view(np.int64) for g in grams], pa.list_(pa.int64()))],
-                ["key", "component", "copies", "grams"]).filter(same)
+                ["key", "component", "blocks", "copies", "grams"]).filter(same)
 
     members = texts.join(candidates.join(classes.select("key", "id", "copies"), "key"), "id").mapInArrow(
-        sets, "key binary, component binary, copies long, grams array<long>").dropDuplicates(["key"])
+        sets, "key binary, component binary, blocks int, copies long, grams array<long>").dropDuplicates(["key"])
     compared = store.write(
-        block_pairs(members, ["component"], block).groupBy("component", "left", "right").applyInArrow(
+        block_pairs(members).groupBy("component", "left", "right").applyInArrow(
             compare_blocks(similarity), "key binary, other binary, links long"), "compared")
     return group_by_links(sketched.select("id", "key"), compared).withColumnRenamed("id", "doc_id")
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.blocks import block_pairs, found_links, group_by_links
+from fareline.llm.blocks import block_pairs, count_blocks, found_links, group_by_links
 from fareline.sources.warehouse import Warehouse, shared_folder
 
 
@@ -119,7 +119,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, cell_size: i
     dealt = classes.select("key", "copies", "vector", "size").mapInArrow(
         deal, "key binary, copies long, vector array<double>, size int, cell int, home boolean")
     compared = store.write(
-        block_pairs(dealt, ["size", "cell"], block).groupBy("size", "cell", "left", "right").applyInArrow(
+        block_pairs(count_blocks(dealt, ["size", "cell"], block)).groupBy("size", "cell", "left", "right").applyInArrow(
             compare_cells(cosine), "key binary, other binary, links long"), "compared")
     return group_by_links(rows.select("id", "key"), compared).select(
         F.col("id").alias("vec_id"), "n_links", F.col("group_id").alias("component_id"),
