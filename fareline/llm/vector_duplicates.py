@@ -1,10 +1,9 @@
-"""Near-duplicate vectors by cosine, found exactly.
+"""Near-duplicate vectors by cosine.
 
 Spherical k-means deals the vectors to cells, and cosines are computed within
-cells, block by block.  A vector also visits every other cell that could hold
-a partner: two unit vectors at cosine c are sqrt(2 - 2c) apart, so a vector
-farther than that from the plane between its own cell and another has no
-partner there.  No link is lost at the borders of cells.
+cells, block by block.  A vector takes part in its nearest cells, not only in
+the one nearest, so that few links are lost at borders: two vectors are
+compared when they have a cell in common, and counted in the first such cell.
 """
 
 from __future__ import annotations
@@ -17,110 +16,138 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
-from fareline.llm.blocks import block_pairs, count_blocks, found_links, group_by_links
+from fareline.llm.blocks import block_pairs, found_links, group_by_links
 from fareline.sources.warehouse import Warehouse, shared_folder
 
 
+def nearest_cells(vectors: np.ndarray, centroids: np.ndarray, visits: int) -> np.ndarray:
+    """The ``visits`` nearest cells of each vector, in no order; all cells when there are fewer."""
+    visits = min(visits, len(centroids))
+    return np.concatenate([
+        np.argpartition(-(vectors[at:at + 2000] @ centroids.T), visits - 1, axis=1)[:, :visits]
+        for at in range(0, len(vectors), 2000)])
+
+
 def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 10, seed: int = 5) -> np.ndarray:
     """Unit centroids of unit vectors; cells that run empty are dropped."""
     centroids = vectors[np.random.default_rng(seed).choice(len(vectors), min(cells, len(vectors)), replace=False)]
     for _ in range(rounds):
-        nearest = (vectors @ centroids.T).argmax(axis=1)
         sums = np.zeros_like(centroids)
-        np.add.at(sums, nearest, vectors)
+        np.add.at(sums, nearest_cells(vectors, centroids, 1)[:, 0], vectors)
         size = np.linalg.norm(sums, axis=1)
         centroids = sums[size > 1e-9] / size[size > 1e-9, None]
     return centroids
 
 
-def cells_of(vectors: np.ndarray, centroids: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, cell, home) for each vector's own cell and each cell it must visit."""
-    near = vectors @ centroids.T
-    home = near.argmax(axis=1)
-    apart = np.sqrt(np.maximum(2 - 2 * (centroids @ centroids.T), 1e-12))
-    beyond = near[np.arange(len(near)), home][:, None] - near
-    row, cell = np.nonzero(beyond <= (np.sqrt(2 - 2 * cosine) + 1e-6) * apart[home])
-    return row, cell, cell == home[row]
+def scaled_by_length(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows, vectors) for each vector length, the largest component of a vector scaled to 1.
+
+    In double precision, so vectors of equal direction in single precision
+    mostly get equal values.  Vectors without a direction are left out.
+    """
+    sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    for size in np.unique(sizes[sizes > 0]):
+        at = np.flatnonzero(sizes == size)
+        flat = column.take(pa.array(at)).flatten().to_numpy(zero_copy_only=False)  # a null component becomes NaN
+        v = flat.reshape(-1, size).astype(np.float64)
+        top = np.abs(v).max(axis=1)
+        usable = np.isfinite(top) & (top > 0)
+        if usable.any():
+            yield at[usable], v[usable] / top[usable, None] + 0.0  # no negative zeros
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1)[:, None]
 
 
 def compare_cells(cosine: float):
-    """Cosines of all pairs in a pair of a cell's blocks, of which one at least has its home there."""
+    """Links within a pair of a cell's blocks, without those that an earlier cell of both vectors has."""
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        vectors = group["vector"].chunk(0).flatten().to_numpy().reshape(group.num_rows, -1)
-        own, home = group["block"].to_numpy(), group["home"].to_numpy(zero_copy_only=False)
-        linked = (vectors @ vectors.T >= cosine) & (home[:, None] | home[None, :])
+        (_, vectors), = scaled_by_length(group["vector"].chunk(0))
+        vectors = unit(vectors)
+        own, cell = group["block"].to_numpy(), group["cell"][0].as_py()
+        linked = vectors @ vectors.T >= cosine
         np.fill_diagonal(linked, False)
         if group["left"][0].as_py() != group["right"][0].as_py():
             linked &= own[:, None] != own[None, :]  # a block's own pairs are compared where it meets itself
-        return found_links(group["key"].chunk(0), linked, group["copies"].to_numpy(), home)
+        a, b = np.nonzero(linked)
+        cells = group["cells"].chunk(0).flatten().to_numpy().reshape(len(vectors), -1).T
+        for one in cells:
+            for other in cells:
+                linked[a, b] &= (one[a] != other[b]) | (one[a] >= cell)
+        return found_links(group["key"].chunk(0), linked, group["copies"].to_numpy(), np.ones(len(vectors), bool))
 
     return compare
 
 
-def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, cell_size: int = 500, max_cells: int = 1024,
-                           block: int = 2000) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, visits: int = 2, cell_size: int = 1000,
+                           max_cells: int = 4096, block: int = 4000) -> DataFrame:
     """Every vector with its group of near duplicates.
 
     ``vectors`` has vec_id and embedding.  Returns vec_id, n_links (other
-    vectors at a cosine of ``cosine`` or more, in double precision),
+    vectors found at a cosine of ``cosine`` or more, in double precision),
     component_id (the least vec_id that links lead to) and kept, true for one
-    vector of each component.  A vector that is null, zero or has a null or
-    non-finite component links with nothing, and vectors of different length
-    never link.  Rows without an id are left out; a repeated id counts as many
-    vectors as it has rows.  Centroids are fitted on 32 vectors for each cell.
+    vector of each component.  No link has a lower cosine.  Links between
+    vectors without a common cell are missed: with two ``visits`` about one in
+    eight right at 0.9 and one in sixty at 0.98, for 64 components that point
+    anywhere; more visits miss fewer, and equal directions always link.
+
+    A vector that is null, zero or has a null or non-finite component links
+    with nothing, and vectors of different length never link.  Rows without an
+    id are left out; a repeated id counts as many vectors as it has rows.
+    Centroids are fitted on about 32 vectors for each cell.
     """
     spark = vectors.sparkSession
     store = Warehouse(spark, f"{shared_folder(spark)}/vectors/{uuid.uuid4().hex}")
+    kind = "array<float>" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "array<double>"
+    rows = vectors.where("vec_id IS NOT NULL").select(
+        F.col("vec_id").alias("id"), F.col("embedding").cast(kind).alias("vector"))
 
-    def unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, units = [], []
-            for x in batch["embedding"]:
-                v = np.array(x.as_py() or [np.nan], np.float64)  # a null component becomes NaN
-                top = np.abs(v).max()
-                usable = np.isfinite(top) and top > 0
-                v = v / top if usable else v
-                keys.append(xxhash.xxh3_128_digest((v + 0.0).tobytes()) if usable else None)
-                units.append(v / np.linalg.norm(v) if usable else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(keys, pa.binary()), pa.array(units, pa.list_(pa.float64()))],
-                ["id", "key", "vector"])
-
-    rows = vectors.where("vec_id IS NOT NULL").select(F.col("vec_id").alias("id"), "embedding")
-    rows = store.write(rows.mapInArrow(unit, "id long, key binary, vector array<double>"), "unit")
-    classes = rows.where("key IS NOT NULL").groupBy("key").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")).withColumn("size", F.size("vector"))
-    classes = store.write(classes, "classes")
+            keys = [None] * batch.num_rows
+            for at, found in scaled_by_length(batch["vector"]):
+                for i, v in zip(at, found, strict=True):
+                    keys[i] = xxhash.xxh3_128_digest(v.tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.binary())], ["id", "vector", "key"])
+
+    keyed = rows.mapInArrow(digest, f"id long, vector {kind}, key binary")
     centroids = {}
-    for r in classes.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect():  # one row for each vector length
+    counts = rows.where("vector IS NOT NULL").groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n"))
+    for r in counts.collect():  # one row for each vector length
         cells = min(max_cells, 1 + r["n"] // cell_size)
         share = min(1.0, 32 * cells / r["n"])
-        sample = classes.where((F.col("size") == r["size"]) & (
-            F.pmod(F.xxhash64("key"), F.lit(1_000_000)) <= int(share * 1_000_000))).select("vector").toArrow()
-        units = sample["vector"].combine_chunks().flatten().to_numpy().reshape(-1, r["size"])
-        centroids[r["size"]] = spherical_kmeans(units, cells) if len(units) else np.eye(1, r["size"])
+        sample = rows.where((F.size("vector") == r["size"]) & (
+            F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) <= int(share * 1_000_000))).groupBy("vector").count()
+        for _, found in scaled_by_length(sample.select("vector").toArrow()["vector"].combine_chunks()):
+            centroids[r["size"]] = spherical_kmeans(unit(found), cells)
     shared = spark.sparkContext.broadcast(centroids)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch["size"].to_numpy()
-            for size in np.unique(sizes):
-                for at in np.array_split(np.flatnonzero(sizes == size), 1 + len(sizes) // 1000):
-                    part = batch.take(pa.array(at))
-                    units = part["vector"].flatten().to_numpy().reshape(-1, size)
-                    row, cell, home = cells_of(units, shared.value[size], cosine)
-                    out = part.select(["key", "copies", "vector", "size"]).take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays(
-                        [*out.columns, pa.array(cell.astype(np.int32)), pa.array(home)],
-                        ["key", "copies", "vector", "size", "cell", "home"])
-
-    dealt = classes.select("key", "copies", "vector", "size").mapInArrow(
-        deal, "key binary, copies long, vector array<double>, size int, cell int, home boolean")
+            for at, found in scaled_by_length(batch["vector"]):
+                size = found.shape[1]
+                cells = nearest_cells(unit(found), shared.value.get(size, np.eye(1, size)), visits).astype(np.int32)
+                n = cells.shape[1]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.take(pa.array(np.repeat(at, n))).columns,
+                     pa.array(np.full(cells.size, size, np.int32)), pa.array(cells.ravel()),
+                     pa.array(list(np.repeat(cells, n, axis=0)), pa.list_(pa.int32()))],
+                    ["key", "copies", "vector", "size", "cell", "cells"])
+
+    classes = keyed.where("key IS NOT NULL").groupBy("key").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector"))
+    dealt = classes.mapInArrow(
+        deal, f"key binary, copies long, vector {kind}, size int, cell int, cells array<int>")
+    # One row for each cell: bounded by max_cells for each vector length.
+    blocks = F.broadcast(dealt.groupBy("size", "cell").agg(
+        F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")))
     compared = store.write(
-        block_pairs(count_blocks(dealt, ["size", "cell"], block)).groupBy("size", "cell", "left", "right").applyInArrow(
+        block_pairs(dealt.join(blocks, ["size", "cell"])).groupBy("size", "cell", "left", "right").applyInArrow(
             compare_cells(cosine), "key binary, other binary, links long"), "compared")
-    return group_by_links(rows.select("id", "key"), compared).select(
+    return group_by_links(store.write(keyed.select("id", "key"), "keys"), compared).select(
         F.col("id").alias("vec_id"), "n_links", F.col("group_id").alias("component_id"),
         (F.col("id") == F.col("group_id")).alias("kept"))
