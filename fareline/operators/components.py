@@ -17,10 +17,11 @@ def with_least(rows: DataFrame, group: str, value: str) -> DataFrame:
     """
     groups = rows.groupBy(group).agg(F.min(value).alias("_least"), F.count(F.lit(1)).alias("_rows"))
     largest = groups.orderBy(F.desc("_rows")).limit(1000).select(group, F.col("_least").alias("_known"))
-    marked = rows.join(F.broadcast(largest), group, "left").withColumn("_lane", F.when(
-        F.col("_known").isNull(), F.lit(0)).otherwise(1 + F.pmod(F.xxhash64(value), F.lit(1000))).cast("int"))
-    others = groups.select(group, "_least", F.lit(0).alias("_lane"))
-    return marked.join(others, [group, "_lane"], "left").select(
+    # Other rows meet their group under its own hash, those of the largest groups go anywhere.
+    marked = rows.join(F.broadcast(largest), group, "left").withColumn(
+        "_spread", F.when(F.col("_known").isNull(), F.xxhash64(group)).otherwise(F.xxhash64(value)))
+    others = groups.select(group, "_least", F.xxhash64(group).alias("_spread"))
+    return marked.join(others, [group, "_spread"], "left").select(
         *rows.columns, F.coalesce("_known", "_least").alias("least"))
 
 
@@ -48,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while before[0]:
         both = edges.union(edges.select("root", "node"))
         greater = with_least(both, "node", "root").where("root > node").select(
-            F.col("root").alias("node"), F.least("least", "node").alias("root")).distinct()
+            F.col("root").alias("node"), F.least("least", "node").alias("root")).distinct().checkpoint()
         edges = with_least(greater, "node", "root").select(
             F.explode(F.array(F.struct(F.col("node"), F.col("least").alias("root")),
                               F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("e")
