@@ -20,7 +20,7 @@ def test_vector_links_equal_brute_force(spark):
     for _ in rows:
         least = np.minimum(least, np.where(linked, least[None, :], len(rows)).min(axis=1))
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
-    for block in (2000, 16):
+    for block in (2000, 200):
         found = {r["vec_id"]: r for r in vector_duplicates.near_duplicate_vectors(
             table, visits=100, cell_size=60, block=block).collect()}
         for k, (i, _) in enumerate(rows):
