@@ -39,7 +39,11 @@ def found_links(keys: pa.Array, linked: np.ndarray, copies: np.ndarray, counted:
     Each of the ``counted`` rows gives the number of items it links with;
     further rows name as many pairs as it takes to connect what is linked.
     """
-    links = np.where(counted, linked @ copies.astype(np.float64), 0).astype(np.int64)
+    weights = copies.astype(np.float64)
+    links = np.zeros(len(linked), np.int64)
+    for at in range(0, len(linked), 1000):  # a product turns the matrix to doubles, so not all at once
+        links[at:at + 1000] = linked[at:at + 1000] @ weights
+    links[~counted] = 0
     some = np.flatnonzero(links)
     a, b = spanning_links(linked)
     return pa.table({

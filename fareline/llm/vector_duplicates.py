@@ -1,15 +1,17 @@
-"""Near-duplicate vectors by cosine.
+"""Near-duplicate vectors by cosine, found exactly.
 
-Spherical k-means deals the vectors to cells, and cosines are computed within
-cells, block by block.  A vector takes part in its nearest cells, not only in
-the one nearest, so that few links are lost at borders: two vectors are
-compared when they have a cell in common, and counted in the first such cell.
+Spherical k-means deals the vectors to cells, and large cells are split into
+blocks.  Cosines are computed for pairs of blocks.  A vector takes part in a
+pair with another cell only if it could have a partner there: a partner lies
+beyond the plane between the two cells, so a vector farther from that plane
+than a link reaches has none.  No link is lost at the borders of cells.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from fareline.llm.blocks import block_pairs, found_links, group_by_links
+from fareline.llm.blocks import found_links, group_by_links
 from fareline.sources.warehouse import Warehouse, shared_folder
 
 
-def nearest_cells(vectors: np.ndarray, centroids: np.ndarray, visits: int) -> np.ndarray:
-    """The ``visits`` nearest cells of each vector, in no order; all cells when there are fewer."""
-    visits = min(visits, len(centroids))
+def nearest_cell(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([
-        np.argpartition(-(vectors[at:at + 2000] @ centroids.T), visits - 1, axis=1)[:, :visits]
-        for at in range(0, len(vectors), 2000)])
+        (vectors[at:at + 2000] @ centroids.T).argmax(axis=1) for at in range(0, len(vectors), 2000)])
 
 
 def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 10, seed: int = 5) -> np.ndarray:
@@ -35,7 +34,7 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 10, seed: in
     centroids = vectors[np.random.default_rng(seed).choice(len(vectors), min(cells, len(vectors)), replace=False)]
     for _ in range(rounds):
         sums = np.zeros_like(centroids)
-        np.add.at(sums, nearest_cells(vectors, centroids, 1)[:, 0], vectors)
+        np.add.at(sums, nearest_cell(vectors, centroids), vectors)
         size = np.linalg.norm(sums, axis=1)
         centroids = sums[size > 1e-9] / size[size > 1e-9, None]
     return centroids
@@ -62,38 +61,63 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1)[:, None]
 
 
-def compare_cells(cosine: float):
-    """Links within a pair of a cell's blocks, without those that an earlier cell of both vectors has."""
+@dataclass
+class Blocks:
+    """The blocks of all vectors of one length, numbered from ``start``; ``parts`` says how many each cell has."""
+
+    centroids: np.ndarray
+    parts: np.ndarray
+    start: int
+
+    def pairs(self, vectors: np.ndarray, keys: list[bytes], cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """(row, own block, other block) for each block that could hold a partner of a vector, its own among them."""
+        first, cell_of = np.cumsum(self.parts) - self.parts, np.repeat(np.arange(len(self.parts)), self.parts)
+        digests = np.frombuffer(b"".join(keys), np.uint64)[::2]
+        apart = np.sqrt(np.maximum(2 - 2 * (self.centroids @ self.centroids.T), 1e-12))
+        reach = np.sqrt(1 - np.clip(cosine, 0, 1) ** 2) + 1e-6  # the sine of the widest angle of a link
+        step = 1 + 50_000 // len(cell_of)
+        for at in range(0, len(vectors), step):
+            near = vectors[at:at + step] @ self.centroids.T
+            home = near.argmax(axis=1)
+            beyond = near[np.arange(len(near)), home][:, None] - near
+            own = first[home] + (digests[at:at + step] % self.parts[home].astype(np.uint64)).astype(np.int64)
+            row, other = np.nonzero((beyond <= reach * apart[home] + 1e-9)[:, cell_of])
+            yield at + row, self.start + own[row], self.start + other
+
+
+def compare_blocks(cosine: float):
+    """Links between the vectors of two blocks, or within one."""
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         (_, vectors), = scaled_by_length(group["vector"].chunk(0))
-        vectors = unit(vectors)
-        own, cell = group["block"].to_numpy(), group["cell"][0].as_py()
-        linked = vectors @ vectors.T >= cosine
+        vectors, own = unit(vectors), group["own"].to_numpy()
+        left, right = (np.flatnonzero(own == group[side][0].as_py()) for side in ("left", "right"))
+        close = np.empty((len(left), len(right)), bool)
+        others = vectors[right].T
+        for at in range(0, len(left), 500):
+            close[at:at + 500] = vectors[left[at:at + 500]] @ others >= cosine
+        a, b = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+        some = np.union1d(left[a], right[b])
+        linked = np.zeros((len(some), len(some)), bool)
+        linked[np.ix_(np.searchsorted(some, left[a]), np.searchsorted(some, right[b]))] = close[np.ix_(a, b)]
+        linked |= linked.T
         np.fill_diagonal(linked, False)
-        if group["left"][0].as_py() != group["right"][0].as_py():
-            linked &= own[:, None] != own[None, :]  # a block's own pairs are compared where it meets itself
-        a, b = np.nonzero(linked)
-        cells = group["cells"].chunk(0).flatten().to_numpy().reshape(len(vectors), -1).T
-        for one in cells:
-            for other in cells:
-                linked[a, b] &= (one[a] != other[b]) | (one[a] >= cell)
-        return found_links(group["key"].chunk(0), linked, group["copies"].to_numpy(), np.ones(len(vectors), bool))
+        return found_links(group["key"].chunk(0).take(pa.array(some)), linked, group["copies"].to_numpy()[some],
+                           np.ones(len(some), bool))
 
     return compare
 
 
-def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, visits: int = 2, cell_size: int = 1000,
-                           max_cells: int = 4096, block: int = 4000) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, cell_size: int = 5000, max_cells: int = 4096,
+                           block: int = 6000) -> DataFrame:
     """Every vector with its group of near duplicates.
 
     ``vectors`` has vec_id and embedding.  Returns vec_id, n_links (other
-    vectors found at a cosine of ``cosine`` or more, in double precision),
+    vectors at a cosine of ``cosine`` or more, in double precision),
     component_id (the least vec_id that links lead to) and kept, true for one
-    vector of each component.  No link has a lower cosine.  Links between
-    vectors without a common cell are missed: with two ``visits`` about one in
-    eight right at 0.9 and one in sixty at 0.98, for 64 components that point
-    anywhere; more visits miss fewer, and equal directions always link.
+    vector of each component.  Every link is found.  Where vectors point
+    anywhere, few pairs of cells can be ruled out, and work grows with the
+    square of their number; where they lie in clusters, it grows more slowly.
 
     A vector that is null, zero or has a null or non-finite component links
     with nothing, and vectors of different length never link.  Rows without an
@@ -124,30 +148,45 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, visits: int
             F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) <= int(share * 1_000_000))).groupBy("vector").count()
         for _, found in scaled_by_length(sample.select("vector").toArrow()["vector"].combine_chunks()):
             centroids[r["size"]] = spherical_kmeans(unit(found), cells)
-    shared = spark.sparkContext.broadcast(centroids)
+    classes = store.write(keyed.where("key IS NOT NULL").groupBy("key").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")), "classes")
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, found in scaled_by_length(batch["vector"]):
+            for _, found in scaled_by_length(batch["vector"]):
                 size = found.shape[1]
-                cells = nearest_cells(unit(found), shared.value.get(size, np.eye(1, size)), visits).astype(np.int32)
-                n = cells.shape[1]
+                cell, n = np.unique(nearest_cell(unit(found), centroids.get(size, np.eye(1, size))), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.take(pa.array(np.repeat(at, n))).columns,
-                     pa.array(np.full(cells.size, size, np.int32)), pa.array(cells.ravel()),
-                     pa.array(list(np.repeat(cells, n, axis=0)), pa.list_(pa.int32()))],
-                    ["key", "copies", "vector", "size", "cell", "cells"])
-
-    classes = keyed.where("key IS NOT NULL").groupBy("key").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector"))
-    dealt = classes.mapInArrow(
-        deal, f"key binary, copies long, vector {kind}, size int, cell int, cells array<int>")
-    # One row for each cell: bounded by max_cells for each vector length.
-    blocks = F.broadcast(dealt.groupBy("size", "cell").agg(
-        F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")))
-    compared = store.write(
-        block_pairs(dealt.join(blocks, ["size", "cell"])).groupBy("size", "cell", "left", "right").applyInArrow(
-            compare_cells(cosine), "key binary, other binary, links long"), "compared")
+                    [pa.array(np.full(len(cell), size, np.int32)), pa.array(cell.astype(np.int32)), pa.array(n)],
+                    ["size", "cell", "n"])
+
+    blocks, start = {}, 0
+    filled = classes.select("vector").mapInArrow(cells_of, "size int, cell int, n long").groupBy("size", "cell").agg(
+        F.sum("n").alias("n")).collect()  # one row for each cell: at most max_cells for each vector length
+    for size in sorted({r["size"] for r in filled}):
+        middle = centroids.get(size, np.eye(1, size))
+        parts = np.zeros(len(middle), np.int64)
+        for r in filled:
+            if r["size"] == size:
+                parts[r["cell"]] = -(-r["n"] // block)
+        blocks[size] = Blocks(middle[parts > 0], parts[parts > 0], start)
+        start += int(parts.sum())
+    shared = spark.sparkContext.broadcast(blocks)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, found in scaled_by_length(batch["vector"]):
+                keys = batch["key"].take(pa.array(at)).to_pylist()
+                for row, own, other in shared.value[found.shape[1]].pairs(unit(found), keys, cosine):
+                    yield pa.RecordBatch.from_arrays(
+                        [*batch.take(pa.array(at[row])).columns, pa.array(own.astype(np.int32)),
+                         pa.array(np.minimum(own, other).astype(np.int32)),
+                         pa.array(np.maximum(own, other).astype(np.int32))],
+                        ["key", "copies", "vector", "own", "left", "right"])
+
+    dealt = classes.mapInArrow(deal, f"key binary, copies long, vector {kind}, own int, left int, right int")
+    compared = store.write(dealt.groupBy("left", "right").applyInArrow(
+        compare_blocks(cosine), "key binary, other binary, links long"), "compared")
     return group_by_links(store.write(keyed.select("id", "key"), "keys"), compared).select(
         F.col("id").alias("vec_id"), "n_links", F.col("group_id").alias("component_id"),
         (F.col("id") == F.col("group_id")).alias("kept"))

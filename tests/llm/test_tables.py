@@ -22,7 +22,7 @@ def test_vector_links_equal_brute_force(spark):
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     for block in (2000, 200):
         found = {r["vec_id"]: r for r in vector_duplicates.near_duplicate_vectors(
-            table, visits=100, cell_size=60, block=block).collect()}
+            table, cell_size=60, block=block).collect()}
         for k, (i, _) in enumerate(rows):
             assert (found[i]["n_links"], found[i]["component_id"]) == (linked[k].sum(), rows[least[k]][0])
             assert found[i]["kept"] == (found[i]["component_id"] == i)
@@ -30,16 +30,15 @@ def test_vector_links_equal_brute_force(spark):
     assert vector_duplicates.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
-def test_few_visits_find_most_vector_links_once(spark):
+def test_every_link_is_found_among_many_cells(spark):
     rng = np.random.default_rng(9)
-    points = rng.normal(size=(2000, 64))
-    points[1000:] = points[:1000] + rng.normal(scale=0.3, size=(1000, 64))  # pairs at a cosine of about 0.96
+    points = rng.normal(size=(4000, 64))
+    points[2000:] = points[:2000] + rng.normal(scale=0.45, size=(2000, 64))  # pairs at a cosine of about 0.91
     unit = points / np.linalg.norm(points, axis=1)[:, None]
     links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
     table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
     found = {r["vec_id"]: r["n_links"] for r in vector_duplicates.near_duplicate_vectors(table, cell_size=100).collect()}
-    assert all(found[i] <= n for i, n in enumerate(links))
-    assert sum(found.values()) >= 0.9 * links.sum()
+    assert [found[i] for i in range(len(points))] == links.tolist()
 
 
 def test_snapshots_of_longer_conversations_are_dropped(spark):
