@@ -70,12 +70,14 @@ def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def group_by_links(items: DataFrame, compared: DataFrame) -> DataFrame:
-    """(id, n_links, group_id) for every row of ``items`` (id, key).
+    """``items`` (id, key and others) with n_links, group_id and component instead of key.
 
     ``compared`` has rows (key, other, links) as ``found_links`` gives.  Items
     with equal keys are linked with each other; a null key links with nothing.
-    group_id is the least id that links lead to.
+    group_id is the least id that links lead to.  component tells groups apart
+    where an id is repeated; it is null where the key is.
     """
+    columns = [c for c in items.columns if c != "key"]
     classes = items.where("key IS NOT NULL").groupBy("key").agg(
         F.count(F.lit(1)).alias("copies"), F.min("id").alias("least"))
     groups = connected_components(compared.where("key != other").select(
@@ -86,6 +88,7 @@ def group_by_links(items: DataFrame, compared: DataFrame) -> DataFrame:
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).cast("long").alias("n_links"))
     grouped = with_least(found.withColumnRenamed("least", "first"), "component", "first")
     linked = items.where("key IS NOT NULL").join(
-        grouped.select("key", "n_links", F.col("least").alias("group_id")), "key")
-    alone = items.where("key IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("group_id"))
-    return linked.select("id", "n_links", "group_id").union(alone)
+        grouped.select("key", "n_links", F.col("least").alias("group_id"), "component"), "key")
+    alone = items.where("key IS NULL").select(
+        *columns, F.lit(0).cast("long").alias("n_links"), F.col("id").alias("group_id"), F.col("key").alias("component"))
+    return linked.select(*columns, "n_links", "group_id", "component").union(alone)

@@ -123,6 +123,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     link with nothing.  Rows without an id are left out; a repeated id counts
     as many documents as it has rows.
     """
+    return _grouped(documents, words, similarity, recall, trees, depth, block).select(
+        F.col("id").alias("doc_id"), "n_links", "group_id")
+
+
+def _grouped(documents: DataFrame, words: int = 5, similarity: float = 0.8, recall: float = 0.9999,
+             trees: int = 20, depth: int = 5, block: int = 1000) -> DataFrame:
+    """(id, content, n_links, group_id, component) for every row with an id; content is a hash of its text."""
     spark = documents.sparkSession
     store = Warehouse(spark, f"{shared_folder(spark)}/near-duplicates/{uuid.uuid4().hex}")
     factors = np.random.default_rng(5).integers(1 << 31, size=trees * depth, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -135,11 +142,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
                 keys.append(fingerprint(grams) if len(grams) else None)
                 signatures.append(signature(grams, factors).view(np.int32) if len(grams) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(keys, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))],
-                ["id", "key", "signature"])
+                [batch["id"], batch["content"], pa.array(keys, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))],
+                ["id", "content", "key", "signature"])
 
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "text")
-    sketched = store.write(texts.mapInArrow(sketch, "id long, key binary, signature array<int>"), "sketched")
+    sketched = store.write(texts.withColumn("content", F.xxhash64("text")).mapInArrow(
+        sketch, "id long, content long, key binary, signature array<int>"), "sketched")
     classes = store.write(sketched.where("key IS NOT NULL").groupBy("key").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature")), "classes")
     candidates = count_blocks(connected_components(forest_candidates(
@@ -161,7 +169,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     compared = store.write(
         block_pairs(members).groupBy("component", "left", "right").applyInArrow(
             compare_blocks(similarity), "key binary, other binary, links long"), "compared")
-    return group_by_links(sketched.select("id", "key"), compared).withColumnRenamed("id", "doc_id")
+    return group_by_links(sketched.select("id", "content", "key"), compared)
 
 
 def fingerprint(grams: np.ndarray) -> bytes:
@@ -170,9 +178,28 @@ def fingerprint(grams: np.ndarray) -> bytes:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` without near duplicates of a document with a smaller id; columns stay as they are.
+    """``documents`` with one row of each group of near duplicates, of the smallest id; columns stay as they are.
 
-    Rows without an id stay.
+    Rows without an id or without words stay.  Where an id is repeated, each
+    of its rows is judged by its own text.
     """
-    dropped = near_duplicates(documents).where("doc_id != group_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns])
+    spark = documents.sparkSession
+    store = Warehouse(spark, f"{shared_folder(spark)}/one-of-each/{uuid.uuid4().hex}")
+    linked = store.write(_grouped(documents).where("component IS NOT NULL AND n_links > 0"), "linked")
+    # Texts that share the smallest id of their group: one of them is kept.
+    texts = linked.where("id = group_id").groupBy("component", "id", "content").agg(F.count(F.lit(1)).alias("rows"))
+    shared = texts.groupBy("component").agg(F.min("content").alias("first"), F.sum("rows").alias("n")).where("n > 1")
+    shared = store.write(texts.join(shared, "component"), "shared")
+    dropped = linked.where("id != group_id").select("id", "content").union(
+        shared.where("content != first").select("id", "content"))
+    repeated = shared.where("content = first AND rows > 1").select("id", "content")
+
+    def among(rows: DataFrame):
+        return (documents["doc_id"] == rows["id"]) & (F.xxhash64(documents["text"]) == rows["content"])
+
+    kept = documents.join(dropped, among(dropped), "left_anti")
+    if not repeated.isEmpty():
+        once = documents.join(repeated, among(repeated), "left_semi").withColumn(
+            "_content", F.xxhash64("text")).dropDuplicates(["doc_id", "_content"]).drop("_content")
+        kept = kept.join(repeated, among(repeated), "left_anti").union(once)
+    return kept.select(*[f"`{c}`" for c in documents.columns])
