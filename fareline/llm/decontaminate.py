@@ -8,6 +8,7 @@ in overlapping diagonal bands; only a band that reaches this count is aligned.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 MATCHES_TYPE = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 BASE = 0x9E3779B97F4A7C15
 FLAG_BITS = 20
+WORD = re.compile(r"\w+|[^\w\s]")
 
 
 def normalized(text: str) -> str:
@@ -146,6 +148,36 @@ class ItemIndex:
         return [{"item_id": self.ids[i], "start": s, "end": e, "edits": d} for i, (d, s, e) in sorted(best.items())]
 
 
+@dataclass
+class ShortItems:
+    """Items too short for q-grams, found where they occur unchanged as whole words."""
+
+    ids: dict[str, list[int]]
+    lengths: list[int]
+
+    @classmethod
+    def of(cls, rows: list[tuple[int, str]]) -> ShortItems:
+        ids: dict[str, list[int]] = {}
+        for item_id, text in rows:
+            ids.setdefault(normalized(text), []).append(item_id)
+        return cls(ids, sorted({len(WORD.findall(text)) for text in ids}))
+
+    def flags(self) -> None:
+        """Short items need no flags."""
+
+    def matches(self, text: str, flags: None) -> list[dict]:
+        """The first occurrence of each item in a text, in its normalized positions."""
+        text = normalized(text)
+        spans = [m.span() for m in WORD.finditer(text)]
+        first: dict[str, int] = {}
+        for length in self.lengths:
+            for (start, _), (_, end) in zip(spans, spans[length - 1:], strict=False):
+                if (words := text[start:end]) in self.ids:
+                    first.setdefault(words, start)
+        return [{"item_id": i, "start": s, "end": s + len(words), "edits": 0}
+                for words, s in first.items() for i in self.ids[words]]
+
+
 def crowded(at: np.ndarray, k: np.ndarray, least: int, span: int) -> tuple[np.ndarray, np.ndarray]:
     """The hits among ``at`` (ascending) that lie with ``least`` hits or more inside some ``span``."""
     if len(at) < least:
@@ -186,12 +218,18 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int, budget: int)
     return int(cost[k] >> shift), int(cost[k] & ((1 << shift) - 1)), int(ends[k])
 
 
-def benchmark_blocks(benchmark: DataFrame, q: int, edit_rate: float, block_chars: int) -> Iterator[ItemIndex]:
+def benchmark_blocks(benchmark: DataFrame, q: int, edit_rate: float, block_chars: int) -> Iterator[ItemIndex | ShortItems]:
     """The items as indexes of about ``block_chars`` characters each, so any benchmark fits, block by block."""
-    rows, size = [], 0
+    rows, size, short, short_size = [], 0, [], 0
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
     for item_id, text in items.orderBy("item_id", "text").toLocalIterator():
-        if len(normalized(text)) < 2 * q:
+        if len(words := normalized(text)) < 2 * q:
+            if words:
+                short.append((item_id, text))
+                short_size += len(text)
+            if short_size >= block_chars:
+                yield ShortItems.of(short)
+                short, short_size = [], 0
             continue
         rows.append((item_id, text))
         size += len(text)
@@ -200,6 +238,8 @@ def benchmark_blocks(benchmark: DataFrame, q: int, edit_rate: float, block_chars
             rows, size = [], 0
     if rows:
         yield ItemIndex.of(rows, q, edit_rate)
+    if short:
+        yield ShortItems.of(short)
 
 
 def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "text",
@@ -211,8 +251,9 @@ def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str
     most ``edit_rate`` of its length; upper and lower case and the amount of
     white space don't count.  Of several occurrences the best is given, with
     positions in the text so normalized.  Items of fewer than ``2 * q``
-    characters are too short to tell from chance and are not searched; null
-    and empty texts hold nothing.  A column already named ``into`` is
+    characters are found only without edits and as whole words, so a common
+    word as an item is found in every text that has it.  Null and empty texts
+    hold nothing.  A column already named ``into`` is
     replaced; all others and all rows stay.
     """
     out = documents.withColumn(into, F.lit(None).cast(MATCHES_TYPE))
@@ -221,7 +262,7 @@ def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str
     return out.withColumn(into, F.concat(nothing, *found))
 
 
-def _search(index: ItemIndex):
+def _search(index: ItemIndex | ShortItems):
     @F.arrow_udf(MATCHES_TYPE)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         flags = index.flags()
