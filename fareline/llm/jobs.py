@@ -12,8 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.llm import (conversations, decontaminate, lattice, near_duplicates, packing, perplexity, secrets,
-                          toxicity, vector_duplicates)
+from fareline.llm import (conversations, decontaminate, filter_audit, fingerprints, lattice, manifest, near_duplicates,
+                          packing, perplexity, secrets, toxicity, vector_duplicates)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +67,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys and tokens in every document."""
     return secrets.span_digest(_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document, and how well they match an edited text and the next document."""
+    return fingerprints.fingerprint_edits(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes from each source, for every order of the filters."""
+    return filter_audit.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents, and whether altered rows fail them."""
+    return manifest.document_manifest(_table(spark, folder, "documents"))
