@@ -330,7 +330,7 @@ def zero_tip_card_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return q.mart_reconciliation(t.fct, _marts(t))
+    return q.mart_reconciliation(t.fct, _marts(spark, folder))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
