@@ -104,14 +104,29 @@ def _common(first: np.ndarray, second: np.ndarray) -> int:
     return len(ends)
 
 
-def fingerprint(text: Column) -> Column:
-    """The anchors of a text in order, as base64 of little-endian 32-bit numbers; empty for a null or empty text."""
-    @F.arrow_udf("string")
-    def written(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([base64.b64encode(anchors(t.as_py() or "").astype("<u4").tobytes()).decode() for t in texts], pa.string())
+def fingerprints(*texts: Column) -> Column:
+    """The fingerprints of some texts of a row, as an array of strings.
 
-    return written(text)
+    Each has the anchors of a text in order, as base64 of little-endian 32-bit
+    numbers, and is empty for a null or empty text.  Texts that the row before
+    had too are not read again.
+    """
+    width = len(texts)
+
+    @F.arrow_udf("array<string>")
+    def written(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        known: dict[str, str] = {}
+        for batch in batches:
+            rows = []
+            for row in zip(*batch):
+                before, known = known, {}
+                for text in (x.as_py() or "" for x in row):
+                    if text not in known:
+                        known[text] = before.get(text) or base64.b64encode(anchors(text).astype("<u4").tobytes()).decode()
+                    rows.append(known[text])
+            yield pa.ListArray.from_arrays(pa.array(range(0, len(rows) + 1, width), pa.int32()), pa.array(rows, pa.string()))
+
+    return written(*texts)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -136,7 +151,8 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     without an id come first.
     """
     low, high = key_range(documents, "doc_id")
-    near = F.expr(f"coalesce(doc_id, {low}L) div {NEIGHBOURS}")
+    # Never null, so that no filter is put before the shuffle, which then serves both uses below.
+    near = F.coalesce(F.expr(f"coalesce(doc_id, {low}L) div {NEIGHBOURS}"), F.lit(0))
     ranged = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), near.alias("key")).repartition("key")
     order = Window.partitionBy("key").orderBy("doc_id", "text")
     numbers = counted_before(
@@ -162,12 +178,10 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
     """
     half = F.expr("char_length(text) div 2")
     edited = F.concat(F.expr("left(text, char_length(text) - char_length(text) div 2)"), F.left("next_text", half))
-    texts = with_next_text(documents).select("doc_id", "text", "next_text", edited.alias("edited"))
-    marked = texts.select(
+    changed = with_next_text(documents).select("doc_id", "text", "next_text", edited.alias("edited"))
+    found = changed.select(
         "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("text")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        fingerprint(F.col("next_text")).alias("next_fingerprint"))
-    return marked.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+        fingerprints(F.col("text"), F.col("edited"), F.col("next_text")).alias("f"))
+    return found.select(
+        "doc_id", "n_chars", "edited_sha256", F.col("f")[0].alias("fingerprint"), F.col("f")[1].alias("edited_fingerprint"),
+        likeness(F.col("f")[0], F.col("f")[1]).alias("near_edited"), likeness(F.col("f")[0], F.col("f")[2]).alias("near_next"))
