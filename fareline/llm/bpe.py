@@ -1,16 +1,14 @@
-"""Byte-level BPE encoding with a public vocabulary, fast on repetitive text."""
+"""Byte-level BPE encoding with a public vocabulary."""
 
 from __future__ import annotations
 
-import re
+import json
+from functools import lru_cache
 
-import numpy as np
 import tiktoken
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: A space here belongs to a longer run of white space, which is one token.
-INSIDE_WHITE_SPACE = re.compile(r"\s \s|\s \Z")
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -23,39 +21,24 @@ def byte_alphabet() -> dict[str, int]:
 class ByteLevelBpe:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
-    ``tokenizer`` is the content of a tokenizer's JSON file.  Strings of
-    special tokens in a text are ordinary text.  A word's ids are the same
-    wherever it stands behind a single space, so words are looked up in a
-    bounded cache, and only new ones go through the merges.
+    ``tokenizer`` is the content of a tokenizer's JSON file.  Where a text
+    holds the string of one of its added tokens, such as ``<|endoftext|>``,
+    that token's id stands for it.
     """
 
-    def __init__(self, tokenizer: dict, cached_words: int = 400_000):
-        special = {t["content"] for t in tokenizer.get("added_tokens", ())}
+    def __init__(self, tokenizer: str):
+        read = json.loads(tokenizer)
+        added = {t["content"]: t["id"] for t in read.get("added_tokens", ())}
         alphabet = byte_alphabet()
         ranks = {bytes(alphabet[c] for c in token): i
-                 for token, i in tokenizer["model"]["vocab"].items() if token not in special}
-        self._merges = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._words = _Words(self, cached_words)
-
-    def merge(self, text: str) -> bytes:
-        return np.array(self._merges.encode_ordinary(text), "<u4").tobytes()
+                 for token, i in read["model"]["vocab"].items() if token not in added}
+        self._encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(self, text: str) -> bytes:
-        if INSIDE_WHITE_SPACE.search(text):
-            return self.merge(text)
-        first, *words = text.split(" ")
-        return self.merge(first) + b"".join(map(self._words.__getitem__, words))
-
-
-class _Words(dict):
-    """Ids of words that follow a space; holds the first ``limit`` words it meets."""
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
-    def __init__(self, bpe: ByteLevelBpe, limit: int):
-        super().__init__()
-        self._bpe, self._limit = bpe, limit
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._bpe.merge(" " + word)
-        if len(self) < self._limit and len(word) < 64:
-            self[word] = ids
-        return ids
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str) -> ByteLevelBpe:
+    """An encoder that all tasks of a worker process use, since reading a vocabulary takes a while."""
+    return ByteLevelBpe(tokenizer)

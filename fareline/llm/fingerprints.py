@@ -129,17 +129,19 @@ def fingerprints(*texts: Column) -> Column:
     return written(*texts)
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """Share of two fingerprints' anchors that they have in common in the same order, from 0 to 1.
+def likeness(one: Column, *others: Column) -> Column:
+    """For each other fingerprint the share of anchors that it has in common with ``one``, in the same order.
 
-    Equal texts give 1, also empty ones; a null counts as empty.
+    An array of numbers from 0 to 1.  Equal texts give 1, also empty ones; a
+    null counts as empty.
     """
-    @F.arrow_udf("double")
-    def compared(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for first, second in batches:
-            yield pa.array([_alike(*(base64.b64decode(x.as_py() or "") for x in pair)) for pair in zip(first, second)], pa.float64())
+    @F.arrow_udf("array<double>")
+    def compared(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = ([base64.b64decode(x.as_py() or "") for x in row] for row in zip(*batch))
+            yield pa.array([[_alike(first, x) for x in rest] for first, *rest in rows], pa.list_(pa.float64()))
 
-    return compared(one, other)
+    return compared(one, *others)
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
@@ -182,6 +184,8 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
     found = changed.select(
         "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         fingerprints(F.col("text"), F.col("edited"), F.col("next_text")).alias("f"))
+    own, edited, following = (F.col("f")[i] for i in range(3))
     return found.select(
-        "doc_id", "n_chars", "edited_sha256", F.col("f")[0].alias("fingerprint"), F.col("f")[1].alias("edited_fingerprint"),
-        likeness(F.col("f")[0], F.col("f")[1]).alias("near_edited"), likeness(F.col("f")[0], F.col("f")[2]).alias("near_next"))
+        "doc_id", "n_chars", "edited_sha256", own.alias("fingerprint"), edited.alias("edited_fingerprint"),
+        likeness(own, edited, following).alias("near")).select(
+        "*", F.col("near")[0].alias("near_edited"), F.col("near")[1].alias("near_next")).drop("near")

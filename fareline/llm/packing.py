@@ -8,7 +8,6 @@ length.  Texts and token ids never pass through the driver.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Iterator
 
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareline.llm.bpe import ByteLevelBpe
+from fareline.llm.bpe import shared_encoder
 from fareline.sources.warehouse import Warehouse, shared_folder
 
 PIECES_TYPE = "array<struct<start:long,length:int,ids:binary>>"
@@ -28,8 +27,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 1024
     """The documents cut into pieces of at most ``capacity`` tokens.
 
     Adds piece (from 0), start (tokens of its document before it), length and
-    ids (little-endian unsigned 32-bit) and drops ``text``; all other columns
-    stay.  A document's ids are those of its text and then ``end_id``, so an
+    ids (little-endian unsigned 32-bit), in place of columns of these names,
+    and drops ``text``; all other columns stay.  A document's ids are those of its text and then ``end_id``, so an
     empty or null text gives one piece of one token.  Of a document that is
     cut, only the first piece is shorter than ``capacity``.
     """
@@ -38,7 +37,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 1024
 
     @F.arrow_udf(PIECES_TYPE)
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteLevelBpe(json.loads(tokenizer))
+        bpe = shared_encoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         kind = pa.struct([("start", pa.int64()), ("length", pa.int32()), ("ids", pa.binary())])
         for texts in batches:
@@ -97,7 +96,7 @@ def best_fit_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int
     return slots
 
 
-def pack(pieces: DataFrame, capacity: int = 1024, lane_rows: int = 100_000) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 1024, lane_rows: int = 10_000) -> DataFrame:
     """``pieces`` with the sequence_id and offset at which each is placed.
 
     Needs a ``length`` column of 1 to ``capacity``; all columns are kept, so
@@ -132,10 +131,15 @@ def pack(pieces: DataFrame, capacity: int = 1024, lane_rows: int = 100_000) -> D
     )
 
 
-def packed_documents(spark: SparkSession, documents: DataFrame, tokenizer_path: str,
-                     capacity: int = 1024) -> DataFrame:
-    """Place of every piece of ``documents`` (doc_id, text), with a CRC-32 of its ids."""
+def packed_documents(spark: SparkSession, documents: DataFrame, tokenizer_path: str, capacity: int = 1024,
+                     with_ids: bool = False) -> DataFrame:
+    """Place of every piece of ``documents`` (doc_id, text), with a CRC-32 of its ids.
+
+    ``with_ids`` adds the ids themselves.  Those of a sequence's pieces in the
+    order of their offsets, one behind the other, are what a model trains on.
+    """
+    ids = ["ids"] if with_ids else []
     pieces = token_pieces(documents.select("doc_id", "text"), tokenizer_path, capacity).select(
-        "doc_id", "piece", "start", F.col("length").cast("int"), F.crc32("ids").alias("ids_crc32"))
+        "doc_id", "piece", "start", F.col("length").cast("int"), F.crc32("ids").alias("ids_crc32"), *ids)
     return pack(pieces, capacity).select(
-        "doc_id", "piece", "start", F.col("length").cast("long"), "ids_crc32", "sequence_id", "offset")
+        "doc_id", "piece", "start", F.col("length").cast("long"), "ids_crc32", "sequence_id", "offset", *ids)
