@@ -37,8 +37,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenizes the documents and places them in sequences of 1024 tokens."""
-    return packing.packed_documents(spark, docs, vocabulary_file("byte_bpe_50k.json"))
+    """Tokenizes the documents and places them, with their token ids, in sequences of 1024 tokens."""
+    return packing.packed_documents(spark, docs, vocabulary_file("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [
