@@ -9,19 +9,27 @@ persisted write it to the session's warehouse first and return it read back.
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.operators import analytics, audit, cleanse, dedupe, enrich, exploration, graph, jitter
+from fareline.models import demand
+from fareline.operators import (analytics, audit, cleanse, corrections, dedupe, enrich, exploration, graph, jitter, occupancy,
+                                profile)
 from fareline.operators import quality as q
-from fareline.plans import build, checks, incremental
+from fareline.plans import build, checks, incremental, resends
 from fareline.plans.tables import TripInputs, TripTables
 from fareline.sources import snapshots
+from fareline.sources.trips import TRIP_KEY
 from fareline.sources.warehouse import Warehouse, shared_folder
 from fareline.models import trips as trip_models
 from fareline.streaming import trips as stream_trips
 
 MART_NAMES = ("trips_by_time", "revenue_by_pickup_zone", "payment_type_behavior", "tip_rate_by_time")
+#: What the marts read of the fact.
+MART_INPUTS = ("pickup_datetime", "pickup_location_id", "pickup_borough", "pickup_zone_name", "pickup_service_zone",
+               "payment_type", "payment_type_label", "fare_amount_usd", "tip_amount_usd", "total_amount_usd",
+               "trip_distance_miles", "trip_duration_minutes", "tip_pct_of_fare", "is_airport_trip", "is_cash_tip_unobservable")
 
 
 def _tables(spark: SparkSession, folder: str) -> TripTables:
@@ -43,16 +51,19 @@ def _run_warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(spark, f"{shared_folder(spark)}/runs/{name}/{uuid.uuid4().hex}")
 
 
-def _fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The trip fact for jobs that scan it several times, checkpointed so that no pass recomputes it."""
+def _fact(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The trip fact for jobs that scan it several times, checkpointed so that no pass recomputes it.
+
+    Only the given columns are stored (default: all).
+    """
     shared_folder(spark)
-    return _tables(spark, folder).fct.checkpoint()
+    return _tables(spark, folder).fct.select(*columns or "*").checkpoint()
 
 
 def _marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All marts, from one computation of the fact."""
     t = _tables(spark, folder)
-    t.fct = _fact(spark, folder)
+    t.fct = _fact(spark, folder, *MART_INPUTS)
     return {name: getattr(t, name) for name in MART_NAMES}
 
 
@@ -388,11 +399,16 @@ def trip_sample_by_payment(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted PageRank of zones over the fact's trips."""
-    return graph.zone_flow_rank(_fact(spark, folder))
+    return graph.zone_flow_rank(_tables(spark, folder).fct)
 
 
 def jitter_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return jitter.jitter_duplicate_clusters(_fact(spark, folder))
+    return jitter.jitter_duplicate_clusters(_fact(spark, folder, "trip_surrogate_id", *TRIP_KEY))
+
+
+def build_without_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact with every trip resent under a jittered clock counted once, written with marts of its own."""
+    return resends.build_without_resends(_tables(spark, folder), _run_warehouse(spark, "without_resends"))
 
 
 def incremental_file_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -406,6 +422,69 @@ def incremental_file_load(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.incremental_file_load(spark, TripInputs.in_folder(folder), wh)
 
 
+def file_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all delivered files into a fresh store and take the last one back out; returns the hourly mart."""
+    return incremental.file_withdrawal(spark, TripInputs.in_folder(folder), _run_warehouse(spark, "file_withdrawal"))
+
+
+def window_rollover(spark: SparkSession, folder: str, start: date = date(2026, 2, 1), end: date = date(2026, 5, 1)) -> DataFrame:
+    """Load all delivered files into a fresh store and move its reporting window; returns the hourly mart."""
+    return incremental.window_rollover(
+        spark, TripInputs.in_folder(folder), _run_warehouse(spark, "window_rollover"), start, end)
+
+
+# Corrections ---------------------------------------------------------------------
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """What each delivered file changed in the daily trips and revenue published before it."""
+    return corrections.revenue_restatements(_tables(spark, folder).cleansed)
+
+
+def reversed_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact trips whose whole charge a reversal record took back."""
+    t = _tables(spark, folder)
+    return corrections.reversed_charges(t.staged_trips, t.cfg)
+
+
+def store_and_fwd_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """Store-and-forward records that repeat an earlier one, per vendor and file."""
+    return corrections.store_and_fwd_resends(_tables(spark, folder).cleansed)
+
+
+def unexplained_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences between billed totals and listed charges, per vendor and file."""
+    return corrections.unexplained_charges(_tables(spark, folder).deduped)
+
+
+def file_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, distinct values and ends of every column of every delivered file."""
+    return profile.file_column_profile(_tables(spark, folder).staged_trips)
+
+
+# Fleet and demand ----------------------------------------------------------------
+
+def occupied_cabs_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips under way at once in each hour, at the peak and on average."""
+    t = _tables(spark, folder)
+    return occupancy.occupied_cabs_by_hour(t.fct, t.cfg)
+
+
+def next_pickup_wait_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Time from a drop-off in a zone to the next pickup there."""
+    return occupancy.next_pickup_wait_by_zone(_tables(spark, folder).fct)
+
+
+def zone_demand_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates on which a zone's daily demand moved to a new level."""
+    t = _tables(spark, folder)
+    return demand.zone_demand_shifts(t.fct, t.cfg)
+
+
+def zones_that_surge_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of zones that are unusually busy in the same hours."""
+    return demand.zones_that_surge_together(_tables(spark, folder).fct)
+
+
 # Streaming ---------------------------------------------------------------------
 
 def _stream_run(spark: SparkSession, name: str) -> tuple[Warehouse, str]:
@@ -444,6 +523,12 @@ def stream_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return stream_trips.stream_rejected_rows(spark, TripInputs.in_folder(folder), wh, checkpoint=ck)
 
 
+def stream_reversal_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges paired with the reversals that take them back, however far apart they arrive."""
+    wh, ck = _stream_run(spark, "stream_reversal_matches")
+    return stream_trips.stream_reversal_matches(spark, TripInputs.in_folder(folder), wh, checkpoint=ck)
+
+
 # Learned estimates -------------------------------------------------------------------
 
 def fare_estimate_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,5 +73,6 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
 
 def zone_flow_rank(fct: DataFrame, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of zones in the trip network; one row per zone id seen."""
-    ranks = weighted_pagerank(zone_edges(fct), damping)
+    shared_folder(fct.sparkSession)
+    ranks = weighted_pagerank(zone_edges(fct).checkpoint(), damping)
     return ranks.select(F.col("node").cast("int").alias("location_id"), F.col("rank").alias("flow_rank"))

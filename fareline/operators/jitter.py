@@ -4,24 +4,38 @@ Two trips are linked when vendor, pickup zone and dropoff zone are equal (a
 null equals a null) and both their pickup and their dropoff times differ by
 less than a second.  Clusters are the connected components of these links.
 
-Trips of one route whose pickups lie in one second, and their dropoffs too,
+Nearly all trips have no other of their route within a second, and are left out
+first.  Trips of one route whose pickups lie in one second, and their dropoffs too,
 are all linked, so each is tied to the first of them.  Only times in
 neighbouring seconds are compared in pairs, each distinct pair of times once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.calendar import wall_clock_micros
 from fareline.operators.components import connected_components
 from fareline.sources.trips import TRIP_KEY
+from fareline.sources.warehouse import shared_folder
 
 ROUTE = ("vendor_id", "pickup_location_id", "dropoff_location_id")
 SECOND = 1_000_000
 
 
+def _near_another(trips: DataFrame, tolerance_micros: int) -> DataFrame:
+    """``trips`` without those whose pickup is far from any other of their route.
+
+    Neighbours are looked for within an hour; trips at its ends may have some beyond and stay.
+    """
+    hour = 3600 * SECOND
+    along = Window.partitionBy("route", F.floor(F.col("pu") / hour)).orderBy("pu")
+    gap = F.least(F.col("pu") - F.lag("pu").over(along), F.lead("pu").over(along) - F.col("pu"),
+                  F.pmod("pu", F.lit(hour)), hour - F.pmod("pu", F.lit(hour)))
+    return trips.withColumn("gap", gap).where(F.col("gap") < tolerance_micros).drop("gap")
+
+
 def jitter_links(fct: DataFrame, tolerance_micros: int = SECOND) -> DataFrame:
     """(a, b): ids of linked trips; as many links as it takes to connect what belongs together."""
     cell = ("route", "pu_b", "do_b")
@@ -30,7 +44,9 @@ def jitter_links(fct: DataFrame, tolerance_micros: int = SECOND) -> DataFrame:
         F.struct(*[F.col(c) for c in ROUTE]).alias("route"),  # null-safe: structs compare nulls as equal
         wall_clock_micros("pickup_datetime").alias("pu"),
         wall_clock_micros("dropoff_datetime").alias("do"),
-    ).select(
+    )
+    shared_folder(fct.sparkSession)
+    trips = _near_another(trips, tolerance_micros).checkpoint().select(
         "*",
         F.floor(F.col("pu") / tolerance_micros).cast("long").alias("pu_b"),
         F.floor(F.col("do") / tolerance_micros).cast("long").alias("do_b"),
@@ -56,3 +72,18 @@ def jitter_duplicate_clusters(fct: DataFrame, tolerance_micros: int = SECOND) ->
         F.min("pickup_datetime").alias("cluster_first_pickup"), F.count(F.lit(1)).alias("cluster_size"))
     return trips.join(sized, "component").select(
         *TRIP_KEY, "cluster_first_pickup", F.col("cluster_size").cast("long"))
+
+
+def repeated_trips(trips: DataFrame, tolerance_micros: int = SECOND) -> DataFrame:
+    """Ids of the trips that only repeat another of their cluster.
+
+    ``trips`` has trip_surrogate_id, the trip key and source_filename.  Of each
+    cluster the copy from the greatest file stays, and of several the one with
+    the earliest times.
+    """
+    members = trips.withColumnRenamed("trip_surrogate_id", "id").join(
+        connected_components(jitter_links(trips, tolerance_micros)), "id").checkpoint()
+    early = lambda c: -wall_clock_micros(c)
+    stays = members.groupBy("component").agg(F.max(F.struct(
+        "source_filename", early("pickup_datetime"), early("dropoff_datetime"), "id"))["id"].alias("stays"))
+    return members.join(stays, "component").where("id != stays").select(F.col("id").alias("trip_surrogate_id"))

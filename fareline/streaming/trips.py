@@ -15,6 +15,10 @@
   refreshed for the pickup dates the batch touches, which removes the
   contribution of any copy the batch replaced.  Merging is idempotent, so a
   batch replayed after a restart changes nothing.
+* ``stream_reversal_matches``: each batch adds its counts of charges and
+  reversals, by trip key and amount, to a table in a folder of its own, which a
+  replayed batch writes again.  Pairs are found when the table is read, so a
+  reversal is matched whenever its charge arrives, and no state grows in memory.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from fareline.operators import cleanse
 from fareline.operators.audit import staged_file_counts
 from fareline.plans.incremental import TripStore
 from fareline.plans.tables import TripInputs
-from fareline.sources.trips import STAGED_TRIP_NAMES
+from fareline.sources.trips import STAGED_TRIP_NAMES, TRIP_KEY
 from fareline.sources.warehouse import Warehouse
 from fareline.streaming.sources import run_available, staged_trip_stream, stream_checkpoint
 
@@ -119,3 +123,35 @@ def stream_trips_by_time(spark: SparkSession, inputs: TripInputs, warehouse: War
     store = _run_upserts(spark, inputs, warehouse, "stream_trips_by_time", ("trips_by_time",), cfg,
                          checkpoint)
     return store.stored("trips_by_time")
+
+
+CHARGES = "charge_counts"
+
+
+def reversal_matches(warehouse: Warehouse) -> DataFrame:
+    """Reversals that have arrived so far, by trip key and amount, with the charges they take back.
+
+    Trips without a reversal are left out before their charges are added up.
+    """
+    counts = warehouse.read(CHARGES)
+    amounts = [F.struct(*TRIP_KEY).alias("trip"), "amount_usd"]
+    back = counts.where("reversed").groupBy(*amounts).agg(F.sum("records").alias("reversal_rows"))
+    charged = counts.where("NOT reversed").select(*amounts, "records").join(
+        back, ["trip", "amount_usd"], "left_semi").groupBy("trip", "amount_usd").agg(F.sum("records").alias("charges"))
+    found = F.coalesce("charges", F.lit(0)).cast("long")
+    return back.join(charged, ["trip", "amount_usd"], "left").select(
+        "trip.*", "amount_usd", found.alias("charge_rows"), "reversal_rows", F.least(found, "reversal_rows").alias("paired_rows"))
+
+
+def stream_reversal_matches(spark: SparkSession, inputs: TripInputs, warehouse: Warehouse,
+                            checkpoint: str | None = None) -> DataFrame:
+    """Count charges and reversals as they stream in; returns the matches over all that has arrived."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*TRIP_KEY, F.abs("total_amount_usd").cast("decimal(10,2)").alias("amount_usd"),
+                               (F.col("total_amount_usd") < 0).alias("reversed")).agg(F.count(F.lit(1)).alias("records"))
+        warehouse.write(counts, f"{CHARGES}/batch={batch_id}", partition_by=["reversed"])
+
+    charges = staged_trip_stream(spark, inputs.trips).where("total_amount_usd != 0").select(*TRIP_KEY, "total_amount_usd")
+    run_available(charges.writeStream.foreachBatch(add),
+                  checkpoint or stream_checkpoint(spark, "stream_reversal_matches", _tag(inputs)))
+    return reversal_matches(warehouse)
