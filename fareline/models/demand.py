@@ -105,6 +105,9 @@ def frequent_groups(baskets: DataFrame, least_share: float) -> DataFrame:
     return chance.select("zones", F.col("freq").alias("hours"), share.alias("share"), (share / F.col("chance")).alias("lift"))
 
 
-def zones_that_surge_together(fct: DataFrame, least_share: float = 0.02) -> DataFrame:
-    """Groups of zones that surge in the same hours, from frequent item sets over the hours with any surge."""
-    return frequent_groups(surging_zones(fct).checkpoint(), least_share)
+def zones_that_surge_together(fct: DataFrame, least_share: float = 0.005) -> DataFrame:
+    """Groups of zones that surge in the same hours more often than chance would have it.
+
+    A group must do so in ``least_share`` of the hours with any surge.
+    """
+    return frequent_groups(surging_zones(fct).checkpoint(), least_share).where("lift > 1")

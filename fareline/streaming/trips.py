@@ -126,6 +126,8 @@ def stream_trips_by_time(spark: SparkSession, inputs: TripInputs, warehouse: War
 
 
 CHARGES = "charge_counts"
+CHARGES_TYPE = ("vendor_id int, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, pickup_location_id int, "
+                "dropoff_location_id int, amount_usd decimal(10,2), records long, kind string")
 
 
 def reversal_matches(warehouse: Warehouse) -> DataFrame:
@@ -133,10 +135,12 @@ def reversal_matches(warehouse: Warehouse) -> DataFrame:
 
     Trips without a reversal are left out before their charges are added up.
     """
-    counts = warehouse.read(CHARGES)
+    spark = warehouse.spark
+    counts = (spark.read.schema(CHARGES_TYPE).parquet(warehouse.path(CHARGES)) if warehouse.exists(CHARGES)
+              else spark.createDataFrame([], CHARGES_TYPE))
     amounts = [F.struct(*TRIP_KEY).alias("trip"), "amount_usd"]
-    back = counts.where("reversed").groupBy(*amounts).agg(F.sum("records").alias("reversal_rows"))
-    charged = counts.where("NOT reversed").select(*amounts, "records").join(
+    back = counts.where("kind = 'reversal'").groupBy(*amounts).agg(F.sum("records").alias("reversal_rows"))
+    charged = counts.where("kind = 'charge'").select(*amounts, "records").join(
         back, ["trip", "amount_usd"], "left_semi").groupBy("trip", "amount_usd").agg(F.sum("records").alias("charges"))
     found = F.coalesce("charges", F.lit(0)).cast("long")
     return back.join(charged, ["trip", "amount_usd"], "left").select(
@@ -148,8 +152,9 @@ def stream_reversal_matches(spark: SparkSession, inputs: TripInputs, warehouse:
     """Count charges and reversals as they stream in; returns the matches over all that has arrived."""
     def add(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(*TRIP_KEY, F.abs("total_amount_usd").cast("decimal(10,2)").alias("amount_usd"),
-                               (F.col("total_amount_usd") < 0).alias("reversed")).agg(F.count(F.lit(1)).alias("records"))
-        warehouse.write(counts, f"{CHARGES}/batch={batch_id}", partition_by=["reversed"])
+                               F.when(F.col("total_amount_usd") < 0, "reversal").otherwise("charge").alias("kind")).agg(
+            F.count(F.lit(1)).alias("records"))
+        warehouse.write(counts, f"{CHARGES}/batch={batch_id}", partition_by=["kind"])
 
     charges = staged_trip_stream(spark, inputs.trips).where("total_amount_usd != 0").select(*TRIP_KEY, "total_amount_usd")
     run_available(charges.writeStream.foreachBatch(add),
