@@ -81,5 +81,5 @@ def next_pickup_wait_by_zone(fct: DataFrame) -> DataFrame:
     return counted.groupBy(F.col("zone").alias("dropoff_location_id")).agg(
         F.sum("drops").alias("dropoff_count"),
         F.coalesce(F.sum(F.when(F.col("wait").isNull(), F.col("drops"))), F.lit(0)).cast("long").alias("no_next_pickup_count"),
-        (F.sum(F.col("wait").cast("decimal(38,0)") * F.col("drops")).cast("double") / F.sum(met) / float(MINUTE)).alias("avg_wait_minutes"),
+        (F.sum(F.col("wait").cast("decimal(38,0)") * F.col("drops")).cast("double") / (F.sum(met) * float(MINUTE))).alias("avg_wait_minutes"),
         (F.percentile("wait", 0.5, F.col("drops")) / float(MINUTE)).alias("median_wait_minutes"))

@@ -618,3 +618,104 @@ FROM cleansed GROUP BY 1, 2, 3
 STREAM_REJECTED_ROWS_SQL = REJECTED_TRIP_ROWS_SQL
 TRIP_STREAM_UPSERT_SQL = FCT_TRIPS_SQL
 STREAM_TRIPS_BY_TIME_SQL = TRIPS_BY_TIME_SQL
+
+# Corrections of stored tables: the hourly mart over other files, and over another window.
+FILE_WITHDRAWAL_SQL = TRIPS_BY_TIME_SQL.replace(
+    "FROM raw_trips\n", "FROM raw_trips WHERE filename < (SELECT max(filename) FROM raw_trips)\n")
+WINDOW_ROLLOVER_SQL = TRIPS_BY_TIME_SQL.replace(_WINDOW[0], "TIMESTAMP '2026-02-01'").replace(_WINDOW[1], "TIMESTAMP '2026-05-01'")
+
+REVENUE_RESTATEMENTS_SQL = _q(f"""
+, files AS (SELECT DISTINCT source_filename AS upto FROM staged_trips),
+states AS (
+    SELECT upto, CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips, coalesce(sum(total_amount_usd), 0) AS revenue
+    FROM (
+        SELECT upto, c.*, row_number() OVER (PARTITION BY upto, {KEY} ORDER BY {_WINNER_ORDER}) AS place
+        FROM files JOIN cleansed c ON c.source_filename <= upto
+    ) WHERE place = 1 AND NOT is_suspect_row GROUP BY ALL
+),
+every AS (
+    SELECT upto, pickup_date, coalesce(trips, 0) AS trips, coalesce(revenue, 0) AS revenue
+    FROM files CROSS JOIN (SELECT DISTINCT pickup_date FROM states) LEFT JOIN states USING (upto, pickup_date)
+),
+compared AS (
+    SELECT *, coalesce(lag(trips) OVER w, 0) AS trips_old, coalesce(lag(revenue) OVER w, 0) AS revenue_old
+    FROM every WINDOW w AS (PARTITION BY pickup_date ORDER BY upto)
+)
+SELECT upto AS source_filename, pickup_date, trips_old AS trips_before, trips AS trips_after,
+    revenue_old AS revenue_before_usd, revenue AS revenue_after_usd
+FROM compared WHERE trips <> trips_old OR revenue <> revenue_old
+""")
+
+_SAME_TRIP = " AND ".join(f"a.{c.strip()} IS NOT DISTINCT FROM b.{c.strip()}" for c in KEY.split(","))
+
+REVERSED_CHARGES_SQL = _q(f"""
+SELECT {", ".join(f"a.{c.strip()}" for c in KEY.split(","))}, a.payment_type, a.total_amount_usd, count(*) AS reversal_rows
+FROM fct a JOIN staged_trips b ON {_SAME_TRIP} AND b.total_amount_usd = -a.total_amount_usd
+WHERE a.total_amount_usd > 0 GROUP BY ALL
+""")
+
+STREAM_REVERSAL_MATCHES_SQL = _q(f"""
+SELECT {KEY}, abs(total_amount_usd) AS amount_usd, count(*) FILTER (WHERE total_amount_usd > 0) AS charge_rows,
+    count(*) FILTER (WHERE total_amount_usd < 0) AS reversal_rows, least(charge_rows, reversal_rows) AS paired_rows
+FROM staged_trips WHERE total_amount_usd <> 0 GROUP BY ALL HAVING reversal_rows > 0
+""")
+
+STORE_AND_FWD_RESENDS_SQL = _q("""
+, held AS (
+    SELECT *, row_number() OVER (ORDER BY source_filename, pickup_datetime, dropoff_datetime) AS place
+    FROM cleansed WHERE store_and_fwd_flag = 'Y'
+),
+resends AS (
+    SELECT b.place, b.vendor_id, b.source_filename,
+        bool_or(a.pickup_datetime = b.pickup_datetime AND a.dropoff_datetime = b.dropoff_datetime) AS exact
+    FROM held a JOIN held b ON a.place < b.place AND a.vendor_id IS NOT DISTINCT FROM b.vendor_id
+        AND a.pickup_location_id IS NOT DISTINCT FROM b.pickup_location_id
+        AND a.dropoff_location_id IS NOT DISTINCT FROM b.dropoff_location_id
+        AND abs(date_diff('microsecond', a.pickup_datetime, b.pickup_datetime)) < 1000000
+        AND abs(date_diff('microsecond', a.dropoff_datetime, b.dropoff_datetime)) < 1000000
+    GROUP BY ALL
+)
+SELECT c.vendor_id, c.source_filename, c.n AS cleansed_rows, c.held AS store_and_fwd_rows,
+    count(r.place) AS resent_rows, count(r.place) FILTER (WHERE NOT r.exact) AS jittered_rows,
+    count(r.place) * 100.0 / c.n AS resent_pct
+FROM (SELECT vendor_id, source_filename, count(*) AS n, count(*) FILTER (WHERE store_and_fwd_flag = 'Y') AS held
+      FROM cleansed GROUP BY ALL) c
+LEFT JOIN resends r ON r.vendor_id IS NOT DISTINCT FROM c.vendor_id AND r.source_filename = c.source_filename
+GROUP BY c.vendor_id, c.source_filename, c.n, c.held
+""")
+
+UNEXPLAINED_CHARGES_SQL = _q(f"""
+, plausible AS (
+    SELECT vendor_id, source_filename, total_amount_usd - ({" + ".join(
+        f"coalesce({m}, 0)" for m, _ in MONEY_RAW if m != "total_amount_usd")}) AS difference_usd
+    FROM deduped WHERE NOT is_suspect_row
+)
+SELECT vendor_id, source_filename, difference_usd, count(*) AS trip_count, count(*) * 100.0 / every AS trip_pct
+FROM (SELECT *, count(*) OVER (PARTITION BY vendor_id, source_filename) AS every FROM plausible)
+WHERE difference_usd <> 0 GROUP BY vendor_id, source_filename, difference_usd, every
+""")
+
+OCCUPIED_CABS_BY_HOUR_SQL = _q(f"""
+, hours AS (SELECT h AS hour_start, h + INTERVAL 1 HOUR AS hour_end
+            FROM range({_WINDOW[0]}, {_WINDOW[1]}, INTERVAL 1 HOUR) t(h)),
+changes AS (SELECT moment, sum(change) AS change FROM (
+    SELECT pickup_datetime AS moment, 1 AS change FROM fct UNION ALL SELECT dropoff_datetime, -1 FROM fct) GROUP BY 1),
+levels AS (SELECT moment, lead(moment) OVER (ORDER BY moment) AS until, sum(change) OVER (ORDER BY moment) AS level FROM changes),
+peaks AS (SELECT hour_start, max(level) AS peak FROM hours JOIN levels ON moment < hour_end AND until > hour_start GROUP BY 1),
+shares AS (
+    SELECT hour_start, sum(date_diff('microsecond', greatest(pickup_datetime, hour_start), least(dropoff_datetime, hour_end))) AS busy
+    FROM hours JOIN fct ON pickup_datetime < hour_end AND dropoff_datetime > hour_start GROUP BY 1)
+SELECT hour_start, CAST(coalesce(peak, 0) AS BIGINT) AS peak_trips, coalesce(busy, 0) / 3600000000.0 AS avg_trips
+FROM hours LEFT JOIN peaks USING (hour_start) LEFT JOIN shares USING (hour_start)
+""")
+
+NEXT_PICKUP_WAIT_BY_ZONE_SQL = _q("""
+, waits AS (
+    SELECT d.dropoff_location_id, date_diff('microsecond', d.dropoff_datetime, p.pickup_datetime) AS wait
+    FROM fct d ASOF LEFT JOIN (SELECT DISTINCT pickup_location_id, pickup_datetime FROM fct) p
+        ON d.dropoff_location_id = p.pickup_location_id AND d.dropoff_datetime <= p.pickup_datetime
+)
+SELECT dropoff_location_id, count(*) AS dropoff_count, count(*) - count(wait) AS no_next_pickup_count,
+    sum(wait) / (count(wait) * 60000000.0) AS avg_wait_minutes, median(wait) / 60000000.0 AS median_wait_minutes
+FROM waits GROUP BY 1
+""")
