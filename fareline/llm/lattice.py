@@ -55,8 +55,8 @@ class Pieces:
         return cls(h[order], np.atleast_2d(weights)[:, order], longest, byte_weight)
 
     @classmethod
-    def load(cls, model_path: str, longest: int = 12) -> Pieces:
-        """The pieces of a SentencePiece file up to ``longest`` bytes.
+    def load(cls, model_path: str) -> Pieces:
+        """The pieces of a SentencePiece file.
 
         Unigram files hold log probabilities.  BPE files hold minus the rank
         instead, which is turned into the probability Zipf's law gives a rank.
@@ -68,9 +68,8 @@ class Pieces:
         scores = np.array([model.get_score(i) for i in normal])
         if scores.min() < -1000:
             scores = -np.log(2.7 - scores)
-        short = np.array([0 < len(n) <= longest for n in names])
-        scores = scores[short] - np.log(np.exp(scores[short]).sum()) + np.log(0.999)
-        return cls.of([n for n, s in zip(names, short, strict=True) if s], scores, longest, float(np.log(0.001 / 256)))
+        scores = scores - np.log(np.exp(scores).sum()) + np.log(0.999)
+        return cls.of(names, scores, max(map(len, names)), float(np.log(0.001 / 256)))
 
 
 def _hash(piece: bytes) -> int:
@@ -85,12 +84,18 @@ def forward(words: list[bytes], pieces: Pieces, expected: np.ndarray | None = No
     """Log probability of each word in each language (rows), summed over every way to cut it into pieces.
 
     Words are handled together by length.  Any single byte can stand alone at
-    the vocabulary's byte weight, so every word has a probability.  Words of
-    more than ``stretch`` bytes are always cut after each ``stretch`` bytes.
+    the vocabulary's byte weight, so every word has a probability.
     With ``expected``, adds to it how often the words of each language use each
-    piece; ``members`` tells which words those are.
+    piece; ``members`` tells which words those are.  Only for these counts,
+    words of more than ``stretch`` bytes are cut after each ``stretch`` bytes.
     """
     cut = None
+    if expected is None and any(len(w) >= stretch for w in words):
+        long = np.array([len(w) >= stretch for w in words])
+        out = np.empty((len(pieces.weights), len(words)))
+        out[:, ~long] = forward([w for w in words if len(w) < stretch], pieces)
+        out[:, long] = np.transpose([_forward_long(w, pieces) for w in words if len(w) >= stretch])
+        return out
     if any(len(w) >= stretch for w in words):
         cut = [[(b" " + w)[i:i + stretch] for i in range(0, len(w) + 1, stretch)] for w in words]
     rows = [b" " + w for w in words] if cut is None else [c for parts in cut for c in parts]
@@ -111,6 +116,30 @@ def forward(words: list[bytes], pieces: Pieces, expected: np.ndarray | None = No
     return np.add.reduceat(out, np.cumsum(many) - many, axis=1)
 
 
+def _forward_long(word: bytes, pieces: Pieces) -> np.ndarray:
+    """The same for a single long word: where pieces occur in it is found first, for all places at once."""
+    text = np.frombuffer(b" " + word, np.uint8).astype(np.uint64) + np.uint64(1)
+    run, starts, ends, which = text, [], [], []
+    for length in range(1, pieces.longest + 1):
+        if length > 1:
+            run = run[:-1] * np.uint64(BASE) + text[length - 1:]
+        k = np.minimum(np.searchsorted(pieces.hashes, run), len(pieces.hashes) - 1)
+        hit = np.flatnonzero(pieces.hashes[k] == run)
+        starts.append(hit)
+        ends.append(hit + length)
+        which.append(k[hit])
+    end = np.concatenate(ends)
+    order = np.argsort(end, kind="stable")
+    start, weights = np.concatenate(starts)[order], pieces.weights[:, np.concatenate(which)[order]].T
+    first = np.searchsorted(end[order], np.arange(len(text) + 2))
+    total = np.zeros((len(text) + 1, len(pieces.weights)))
+    for at in range(1, len(total)):
+        ways = slice(first[at], first[at + 1])
+        total[at] = np.logaddexp.reduce(
+            np.concatenate([total[at - 1:at] + pieces.byte_weight, total[start[ways]] + weights[ways]]))
+    return total[-1]
+
+
 def _forward_rows(text: np.ndarray, pieces: Pieces, expected: np.ndarray | None,
                   members: np.ndarray | None) -> np.ndarray:
     """``text`` has a row for each position and a column for each word."""
