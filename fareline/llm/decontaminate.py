@@ -4,21 +4,30 @@ If an item of m characters occurs in a text with at most e edits, then at
 least m + 1 - q - q * e of its character q-grams occur there unchanged, all
 close to one diagonal of the item-by-text matrix.  Shared q-grams are counted
 in overlapping diagonal bands; only a band that reaches this count is aligned.
+
+Items and their q-grams are tables.  What every task gets to see is a bitmap of
+a fixed size, which tells q-grams that no item has; only where a text has many
+others close together do they meet the items in a join.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fareline.operators.joins import sized_broadcast
+from fareline.sources.warehouse import Warehouse, shared_folder
 
 MATCHES_TYPE = "array<struct<item_id:long,start:int,end:int,edits:int>>"
+#: Most q-grams of a benchmark that are sent to every executor; more are joined by a shuffle.
+BROADCAST_GRAMS = 1_000_000
 BASE = 0x9E3779B97F4A7C15
 FLAG_BITS = 20
 WORD = re.compile(r"\w+|[^\w\s]")
@@ -60,124 +69,6 @@ def flagged(hashes: np.ndarray, flags: np.ndarray) -> np.ndarray:
     return flags.take(bucket(hashes, len(flags).bit_length() - 1), mode="wrap").view(np.bool_)
 
 
-@dataclass
-class ItemIndex:
-    """The q-grams of a block of items: hashes in order, and whose they are."""
-
-    q: int
-    ids: list[int]
-    words: list[str]
-    texts: list[np.ndarray]
-    sizes: np.ndarray
-    budgets: np.ndarray
-    hashes: np.ndarray
-    first: np.ndarray
-    items: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of(cls, rows: list[tuple[int, str]], q: int, edit_rate: float) -> ItemIndex:
-        ids, words, texts, hashes, items, offsets, budgets = [], [], [], [], [], [], []
-        for item_id, text in rows:
-            words.append(normalized(text))
-            codes = letters(words[-1])
-            ids.append(item_id)
-            texts.append(codes)
-            # Within this budget at least one q-gram always stays whole.
-            budgets.append(min(int(len(codes) * edit_rate), (len(codes) - q) // q))
-            h = gram_hashes(codes, q)
-            hashes.append(h)
-            items.append(np.full(len(h), len(ids) - 1, np.int64))
-            offsets.append(np.arange(len(h)))
-        h = np.concatenate(hashes)
-        order = np.argsort(h, kind="stable")
-        unique, first = np.unique(h[order], return_index=True)
-        return cls(q, ids, words, texts, np.array([len(t) for t in texts]), np.array(budgets), unique, np.append(first, len(h)),
-                   np.concatenate(items)[order], np.concatenate(offsets)[order])
-
-    @cached_property
-    def least(self) -> tuple[int, int]:
-        """The fewest q-grams that any item needs, and the longest stretch of text they lie in."""
-        needed = self.sizes + 1 - self.q - self.q * self.budgets
-        return int(needed.min()), int((self.sizes + 2 * self.budgets).max())
-
-    def flags(self) -> np.ndarray:
-        """One byte for each bucket of hashes, set where the index has any."""
-        flags = np.zeros(1 << FLAG_BITS, np.uint8)
-        flags[bucket(self.hashes, FLAG_BITS)] = 1
-        return flags
-
-    def candidates(self, codes: np.ndarray, flags: np.ndarray) -> list[tuple[int, int]]:
-        """(item, lowest diagonal) of the bands that share enough q-grams with a text."""
-        h = gram_hashes(codes, self.q)
-        at = np.flatnonzero(flagged(h, flags))
-        if not len(at):
-            return []
-        k = np.minimum(np.searchsorted(self.hashes, h[at]), len(self.hashes) - 1)
-        same = self.hashes[k] == h[at]
-        at, k = crowded(at[same], k[same], *self.least)
-        if not len(at):
-            return []
-        many = self.first[k + 1] - self.first[k]
-        posting = np.repeat(self.first[k] - np.cumsum(many) + many, many) + np.arange(many.sum())
-        item = self.items[posting]
-        diagonal = np.repeat(at, many) - self.offsets[posting]
-        step = self.budgets[item] + 1
-        band = diagonal // step + (1 << 32)
-        # Bands are two steps wide and begin at every step, so drifting by the budget stays within one.
-        keys, n = np.unique(np.concatenate([item << 34 | band, item << 34 | (band - 1)]), return_counts=True)
-        item = keys >> 34
-        enough = n >= self.sizes[item] + 1 - self.q - self.q * self.budgets[item]
-        return [(int(i), int((b & ((1 << 34) - 1)) - (1 << 32)) * int(self.budgets[i] + 1))
-                for i, b in zip(item[enough], keys[enough], strict=True)]
-
-    def matches(self, text: str, flags: np.ndarray) -> list[dict]:
-        """The best occurrence of each item in a text, in its normalized positions."""
-        text = normalized(text)
-        codes = letters(text)
-        best: dict[int, tuple[int, int, int]] = {}
-        for item, low in self.candidates(codes, flags):
-            if best.get(item, (1,))[0] == 0:
-                continue
-            budget, size = int(self.budgets[item]), len(self.texts[item])
-            low, high = low - budget, low + 3 * budget + 2
-            if (at := text.find(self.words[item], max(0, low), max(0, high) + size)) >= 0:
-                best[item] = (0, at, at + size)
-            elif (found := align(self.texts[item], codes, low, high, budget)):
-                best[item] = min(found, best.get(item, found))
-        return [{"item_id": self.ids[i], "start": s, "end": e, "edits": d} for i, (d, s, e) in sorted(best.items())]
-
-
-@dataclass
-class ShortItems:
-    """Items too short for q-grams, found where they occur unchanged as whole words."""
-
-    ids: dict[str, list[int]]
-    lengths: list[int]
-
-    @classmethod
-    def of(cls, rows: list[tuple[int, str]]) -> ShortItems:
-        ids: dict[str, list[int]] = {}
-        for item_id, text in rows:
-            ids.setdefault(normalized(text), []).append(item_id)
-        return cls(ids, sorted({len(WORD.findall(text)) for text in ids}))
-
-    def flags(self) -> None:
-        """Short items need no flags."""
-
-    def matches(self, text: str, flags: None) -> list[dict]:
-        """The first occurrence of each item in a text, in its normalized positions."""
-        text = normalized(text)
-        spans = [m.span() for m in WORD.finditer(text)]
-        first: dict[str, int] = {}
-        for length in self.lengths:
-            for (start, _), (_, end) in zip(spans, spans[length - 1:], strict=False):
-                if (words := text[start:end]) in self.ids:
-                    first.setdefault(words, start)
-        return [{"item_id": i, "start": s, "end": s + len(words), "edits": 0}
-                for words, s in first.items() for i in self.ids[words]]
-
-
 def crowded(at: np.ndarray, k: np.ndarray, least: int, span: int) -> tuple[np.ndarray, np.ndarray]:
     """The hits among ``at`` (ascending) that lie with ``least`` hits or more inside some ``span``."""
     if len(at) < least:
@@ -218,34 +109,128 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int, budget: int)
     return int(cost[k] >> shift), int(cost[k] & ((1 << shift) - 1)), int(ends[k])
 
 
-def benchmark_blocks(benchmark: DataFrame, q: int, edit_rate: float, block_chars: int) -> Iterator[ItemIndex | ShortItems]:
-    """The items as indexes of about ``block_chars`` characters each, so any benchmark fits, block by block."""
-    rows, size, short, short_size = [], 0, [], 0
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
-    for item_id, text in items.orderBy("item_id", "text").toLocalIterator():
-        if len(words := normalized(text)) < 2 * q:
-            if words:
-                short.append((item_id, text))
-                short_size += len(text)
-            if short_size >= block_chars:
-                yield ShortItems.of(short)
-                short, short_size = [], 0
-            continue
-        rows.append((item_id, text))
-        size += len(text)
-        if size >= block_chars:
-            yield ItemIndex.of(rows, q, edit_rate)
-            rows, size = [], 0
-    if rows:
-        yield ItemIndex.of(rows, q, edit_rate)
-    if short:
-        yield ShortItems.of(short)
+@F.arrow_udf(T.StringType())
+def _normalized(texts: pa.Array) -> pa.Array:
+    return pa.array([t if t is None else normalized(t) for t in texts.to_pylist()], pa.string())
 
 
-def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "text",
-                           into: str = "benchmark_matches", q: int = 10, edit_rate: float = 0.08,
-                           block_chars: int = 4_000_000) -> DataFrame:
-    """``documents`` with an array of the benchmark items that each text holds.
+def _bitmap(values: DataFrame) -> np.ndarray:
+    """A flag for each of 2**``FLAG_BITS`` buckets that a column of hashes, ``hash``, has a value in."""
+    found = values.select(F.shiftrightunsigned("hash", 64 - FLAG_BITS).alias("bucket")).distinct().toArrow()
+    flags = np.zeros(1 << FLAG_BITS, np.uint8)
+    flags[found["bucket"].to_numpy()] = 1
+    return flags
+
+
+def item_grams(items: DataFrame, q: int) -> DataFrame:
+    """(item, hash, offset) of every q-gram of the items (item, words)."""
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, words in zip(batch["item"].to_pylist(), batch["words"].to_pylist()):
+                h = gram_hashes(letters(words), q)
+                yield pa.record_batch({"item": pa.array(np.full(len(h), item)), "hash": pa.array(h.view(np.int64)),
+                                       "offset": pa.array(np.arange(len(h), dtype=np.int32))})
+
+    return items.select("item", "words").mapInArrow(grams, "item long, hash long, offset int")
+
+
+def crowded_grams(text: Column, flags: np.ndarray, q: int, least: int, span: int) -> Column:
+    """The q-grams of a text that are flagged and have ``least`` such within ``span`` characters, with their places."""
+    @F.arrow_udf("array<struct<hash:long,at:int>>")
+    def spots(texts: pa.Array) -> pa.Array:
+        hashes, places, ends = [], [], [0]
+        for t in texts:
+            h = gram_hashes(letters(normalized(t.as_py() or "")), q)
+            at = np.flatnonzero(flagged(h, flags)) if len(h) else np.empty(0, np.int64)
+            at, h = crowded(at, h[at], least, span)
+            hashes.append(h)
+            places.append(at)
+            ends.append(ends[-1] + len(at))
+        spot = pa.StructArray.from_arrays([pa.array(np.concatenate(hashes).view(np.int64) if hashes else [], pa.int64()),
+                                           pa.array(np.concatenate(places) if places else [], pa.int32())], ["hash", "at"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spot)
+
+    return spots(text)
+
+
+@F.arrow_udf(T.StructType([T.StructField(c, T.IntegerType()) for c in ("start", "end", "edits")]))
+def _aligned(texts: pa.Array, items: pa.Array, budgets: pa.Array, bands: pa.Array) -> pa.Array:
+    """The best occurrence of an item in the given diagonal bands of a text, or null."""
+    out = []
+    for text, words, budget, lows in zip(texts, items.to_pylist(), budgets.to_pylist(), bands.to_pylist()):
+        text, best = normalized(text.as_py()), None
+        codes, item = letters(text), letters(words)
+        for low in sorted(band * (budget + 1) - budget for band in lows):
+            high = low + 4 * budget + 2
+            if (at := text.find(words, max(0, low), max(0, high) + len(item))) >= 0:
+                best = (0, at, at + len(item))
+                break
+            if found := align(item, codes, low, high, budget):
+                best = min(found, best or found)
+        out.append(best and {"edits": best[0], "start": best[1], "end": best[2]})
+    return pa.array(out, pa.struct([("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())]))
+
+
+def _long_matches(texts: DataFrame, items: DataFrame, store: Warehouse, q: int, broadcast_grams: int) -> DataFrame:
+    """(key, item_id, start, end, edits) of items with q-grams enough to be counted."""
+    size, budget = F.col("size"), F.col("budget")
+    items = items.withColumn("needed", size + 1 - q - q * budget)
+    least, span = items.agg(F.min("needed"), F.max(size + 2 * budget)).first()
+    if least is None:
+        return texts.select("key", *[F.lit(0).alias(c) for c in ("item_id", "start", "end", "edits")]).limit(0)
+    grams = store.write(item_grams(items, q), "grams")
+    suspects = texts.withColumn("spots", crowded_grams(F.col("text"), _bitmap(grams), q, least, span)).where(F.size("spots") > 0)
+    suspects = store.write(suspects.dropDuplicates(["key"]), "suspects")
+    placed = sized_broadcast(grams.join(items.select("item", "budget", "needed"), "item"), broadcast_grams)
+    # Bands are two steps wide and begin at every step, so drifting by the budget stays within one.
+    band = F.floor((F.col("at") - F.col("offset")) / (budget + 1))
+    bands = suspects.select("key", F.inline("spots")).join(placed, "hash").select(
+        "key", "item", "needed", F.explode(F.array(band, band - 1)).alias("band")).groupBy("key", "item", "band").agg(
+        F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed")).where("n >= needed")
+    pairs = bands.groupBy("key", "item").agg(F.collect_list("band").alias("bands")).join(
+        suspects.select("key", "text"), "key").join(items, "item")
+    return pairs.select("key", "item_id", _aligned("text", "words", "budget", "bands").alias("m")).where(
+        "m IS NOT NULL").select("key", "item_id", "m.start", "m.end", "m.edits")
+
+
+def _short_matches(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The same for items too short for that, where they occur unchanged as whole words."""
+    count = F.arrow_udf(lambda words: pa.array([len(WORD.findall(w)) for w in words.to_pylist()], pa.int32()), "int")
+    lengths = [r[0] for r in items.select(count("words")).distinct().collect()]  # less than 2 * q of them
+    if not lengths:
+        return texts.select("key", *[F.lit(0).alias(c) for c in ("item_id", "start", "end", "edits")]).limit(0)
+    hashed = F.arrow_udf(lambda words: pa.array([text_hash(w) for w in words.to_pylist()], pa.int64()), "long")
+    flags = _bitmap(items.select(hashed("words").alias("hash")))
+
+    @F.arrow_udf("array<struct<words:string,start:int>>")
+    def runs(texts: pa.Array) -> pa.Array:
+        out = []
+        for text in (normalized(t.as_py() or "") for t in texts):
+            spans, first = [m.span() for m in WORD.finditer(text)], {}
+            for length in lengths:
+                for (start, _), (_, end) in zip(spans, spans[length - 1:]):
+                    first.setdefault(text[start:end], start)
+            known = flagged(np.array([text_hash(w) for w in first], np.int64).view(np.uint64), flags) if first else ()
+            out.append([{"words": w, "start": s} for (w, s), k in zip(first.items(), known) if k])
+        return pa.array(out, pa.list_(pa.struct([("words", pa.string()), ("start", pa.int32())])))
+
+    return texts.select("key", F.inline(runs("text"))).join(items, "words").select(
+        "key", "item_id", "start", (F.col("start") + F.col("size")).alias("end"), F.lit(0).alias("edits")).distinct()
+
+
+def text_hash(text: str) -> int:
+    """A 64-bit hash of a short text, the same in every process."""
+    codes = letters(text)
+    return int(gram_hashes(codes, len(codes)).view(np.int64)[0]) if len(codes) else 0
+
+
+def content_key(text: Column) -> Column:
+    return F.sha2(text, 256)
+
+
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "text", q: int = 10, edit_rate: float = 0.08,
+                      broadcast_grams: int = BROADCAST_GRAMS) -> DataFrame:
+    """(key, item_id, start, end, edits) of the benchmark items that texts hold; ``key`` is the text's ``content_key``.
 
     An item (item_id, text) is found where it occurs whole with edits of at
     most ``edit_rate`` of its length; upper and lower case and the amount of
@@ -253,34 +238,47 @@ def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str
     positions in the text so normalized.  Items of fewer than ``2 * q``
     characters are found only without edits and as whole words, so a common
     word as an item is found in every text that has it.  Null and empty texts
-    hold nothing.  A column already named ``into`` is
-    replaced; all others and all rows stay.
+    hold nothing, and items without an id or a text don't count.
     """
-    out = documents.withColumn(into, F.lit(None).cast(MATCHES_TYPE))
-    found = [_search(index)(text) for index in benchmark_blocks(benchmark, q, edit_rate, block_chars)]
-    nothing = F.array().cast(MATCHES_TYPE)
-    return out.withColumn(into, F.concat(nothing, *found))
+    spark = documents.sparkSession
+    store = Warehouse(spark, f"{shared_folder(spark)}/benchmark/{uuid.uuid4().hex}")
+    size = F.char_length("words")
+    known = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(
+        F.col("item_id").cast("long").alias("item_id"), _normalized("text").alias("words")).where("words != ''").distinct()
+    items = store.write(known.select(
+        F.xxhash64("item_id", "words").alias("item"), "item_id", "words", size.alias("size"),
+        # Within this budget at least one q-gram always stays whole.
+        F.least(F.floor(size * edit_rate), F.floor((size - q) / q)).cast("int").alias("budget")), "items")
+    texts = documents.select(content_key(F.col(text)).alias("key"), F.col(text).alias("text")).where("text != ''")
+    found = _long_matches(texts, items.where(F.col("size") >= 2 * q), store, q, broadcast_grams).union(
+        _short_matches(texts, items.where(F.col("size") < 2 * q)))
+    # A repeated item id may stand for several texts: its best match counts.
+    best = F.min(F.struct("edits", "start", "end")).alias("m")
+    return store.write(found.groupBy("key", "item_id").agg(best).select("key", "item_id", "m.start", "m.end", "m.edits"), "matches")
 
 
-def _search(index: ItemIndex | ShortItems):
-    @F.arrow_udf(MATCHES_TYPE)
-    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        flags = index.flags()
-        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
-                                   ("edits", pa.int32())]))
-        for texts in batches:
-            yield pa.array([index.matches(t, flags) if t else [] for t in (x.as_py() for x in texts)], kind)
+def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "text",
+                           into: str = "benchmark_matches", **options) -> DataFrame:
+    """``documents`` with an array of the benchmark items that each text holds, as ``benchmark_matches`` finds them.
 
-    return search.asNondeterministic()  # keeps a filter on the result from running it twice
+    A column already named ``into`` is replaced; all others and all rows stay.
+    """
+    found = benchmark_matches(documents, benchmark, text, **options).groupBy("key").agg(
+        F.array_sort(F.collect_list(F.struct("item_id", "start", "end", "edits"))).alias("found"))
+    whole = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"),
+                             content_key(F.col(text)).alias("key"))
+    return whole.join(found, "key", "left").select(
+        *[F.col(f"document.`{c}`") for c in documents.columns if c != into],
+        F.coalesce("found", F.array().cast(MATCHES_TYPE)).cast(MATCHES_TYPE).alias(into))
 
 
 def contaminated_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each benchmark item found in a document: doc_id, item_id, start, end, edits."""
-    return with_benchmark_matches(documents.select("doc_id", "text"), benchmark).select(
-        "doc_id", F.inline("benchmark_matches"))
+    return documents.select("doc_id", content_key(F.col("text")).alias("key")).join(
+        benchmark_matches(documents, benchmark), "key").select("doc_id", "item_id", "start", "end", "edits")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a benchmark item; columns and other rows stay."""
-    marked = with_benchmark_matches(documents, benchmark, into="_benchmark_matches")
-    return marked.where(F.size("_benchmark_matches") == 0).select(*[f"`{c}`" for c in documents.columns])
+    held = benchmark_matches(documents, benchmark).select("key").distinct()
+    return documents.join(held, content_key(documents["text"]) == held["key"], "left_anti")
