@@ -5,9 +5,10 @@ least m + 1 - q - q * e of its character q-grams occur there unchanged, all
 close to one diagonal of the item-by-text matrix.  Shared q-grams are counted
 in overlapping diagonal bands; only a band that reaches this count is aligned.
 
-Items and their q-grams are tables.  What every task gets to see is a bitmap of
-a fixed size, which tells q-grams that no item has; only where a text has many
-others close together do they meet the items in a join.
+Items and their q-grams are tables.  While the q-grams are few enough, by a
+limit, every task counts with a copy of them.  Those of a larger benchmark are
+joined with the texts' own, of which a bitmap of a fixed size leaves only what
+items may have and what lies close together.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.operators.joins import sized_broadcast
+from fareline.operators.joins import fits_broadcast
 from fareline.sources.warehouse import Warehouse, shared_folder
 
 MATCHES_TYPE = "array<struct<item_id:long,start:int,end:int,edits:int>>"
-#: Most q-grams of a benchmark that are sent to every executor; more are joined by a shuffle.
+#: Most q-grams of a benchmark, of 28 bytes each, that every task gets a copy of; more are joined by a shuffle.
 BROADCAST_GRAMS = 1_000_000
+BAND_TYPE = "array<struct<item:long,band:long>>"
 BASE = 0x9E3779B97F4A7C15
-FLAG_BITS = 20
+FLAG_BITS = 24
 WORD = re.compile(r"\w+|[^\w\s]")
 
 
@@ -115,13 +118,20 @@ def _normalized(texts: pa.Array) -> pa.Array:
 
 
 def _bitmap(values: DataFrame) -> np.ndarray:
-    """A flag for each of 2**``FLAG_BITS`` buckets that a column of hashes, ``hash``, has a value in."""
-    found = values.select(F.shiftrightunsigned("hash", 64 - FLAG_BITS).alias("bucket")).distinct().toArrow()
-    flags = np.zeros(1 << FLAG_BITS, np.uint8)
-    flags[found["bucket"].to_numpy()] = 1
+    """Flags for a column of hashes, ``hash``: each sets two of 2**``FLAG_BITS``, by its first and its next bits."""
+    places = F.array(*[F.shiftrightunsigned("hash", 64 - n * FLAG_BITS).bitwiseAND((1 << FLAG_BITS) - 1).cast("int") for n in (1, 2)])
+    found = values.select(F.explode(places).alias("place")).distinct().toArrow()
+    flags = np.zeros(1 << FLAG_BITS, np.bool_)
+    flags[found["place"].to_numpy()] = True
     return flags
 
 
+def _may_be_known(hashes: np.ndarray, flags: np.ndarray) -> np.ndarray:
+    """Whether both flags of a hash are set, which is so for few unknown ones."""
+    first, second = (hashes >> np.uint64(64 - n * FLAG_BITS) & np.uint64((1 << FLAG_BITS) - 1) for n in (1, 2))
+    return flags[first.view(np.int64)] & flags[second.view(np.int64)]
+
+
 def item_grams(items: DataFrame, q: int) -> DataFrame:
     """(item, hash, offset) of every q-gram of the items (item, words)."""
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +151,7 @@ def crowded_grams(text: Column, flags: np.ndarray, q: int, least: int, span: int
         hashes, places, ends = [], [], [0]
         for t in texts:
             h = gram_hashes(letters(normalized(t.as_py() or "")), q)
-            at = np.flatnonzero(flagged(h, flags)) if len(h) else np.empty(0, np.int64)
+            at = np.flatnonzero(_may_be_known(h, flags))
             at, h = crowded(at, h[at], least, span)
             hashes.append(h)
             places.append(at)
@@ -171,6 +181,63 @@ def _aligned(texts: pa.Array, items: pa.Array, budgets: pa.Array, bands: pa.Arra
     return pa.array(out, pa.struct([("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())]))
 
 
+@dataclass
+class GramIndex:
+    """The q-grams of a small benchmark by hash: ``hashes`` in order, and from ``first`` on the places of each.
+
+    A place is an item, by its position in ``ids``, and an offset in it.
+    """
+
+    hashes: np.ndarray
+    first: np.ndarray
+    ids: np.ndarray
+    items: np.ndarray
+    offsets: np.ndarray
+    budgets: np.ndarray
+    needed: np.ndarray
+    flags: np.ndarray
+
+    @classmethod
+    def of(cls, grams: pa.Table) -> GramIndex:
+        """From rows of hash, item, offset, budget and needed."""
+        h = grams["hash"].to_numpy().view(np.uint64)
+        order = np.argsort(h, kind="stable")
+        unique, first = np.unique(h[order], return_index=True)
+        flags = np.zeros(1 << 20, np.uint8)
+        flags[bucket(unique, 20)] = 1
+        ids, one, items = np.unique(grams["item"].to_numpy(), return_index=True, return_inverse=True)
+        return cls(unique, np.append(first, len(h)), ids, items[order], grams["offset"].to_numpy()[order].astype(np.int64),
+                   *[grams[c].to_numpy()[one].astype(np.int64) for c in ("budget", "needed")], flags)
+
+    def bands(self, codes: np.ndarray, q: int, least: int, span: int) -> tuple[np.ndarray, np.ndarray]:
+        """Items and their diagonal bands that share enough q-grams with a text."""
+        h = gram_hashes(codes, q)
+        at = np.flatnonzero(flagged(h, self.flags)) if len(h) else np.empty(0, np.int64)
+        k = np.minimum(np.searchsorted(self.hashes, h[at]), len(self.hashes) - 1)
+        same = self.hashes[k] == h[at]
+        at, k = crowded(at[same], k[same], least, span)
+        many = self.first[k + 1] - self.first[k]
+        posting = np.repeat(self.first[k] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        item = self.items[posting]
+        band = (np.repeat(at, many) - self.offsets[posting]) // (self.budgets[item] + 1) + (1 << 32)
+        keys, n = np.unique(np.concatenate([item << 34 | band, item << 34 | (band - 1)]), return_counts=True)
+        item = keys >> 34
+        enough = n >= self.needed[item]
+        return self.ids[item[enough]], (keys[enough] & ((1 << 34) - 1)) - (1 << 32)
+
+
+def counted_bands(text: Column, index: GramIndex, q: int, least: int, span: int) -> Column:
+    """The bands of items that share enough q-grams with a text."""
+    @F.arrow_udf(BAND_TYPE)
+    def count(texts: pa.Array) -> pa.Array:
+        found = [index.bands(letters(normalized(t.as_py() or "")), q, least, span) for t in texts]
+        ends = np.cumsum([0, *[len(items) for items, _ in found]])
+        column = lambda i: pa.array(np.concatenate([f[i] for f in found]) if found else [], pa.int64())
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([column(0), column(1)], ["item", "band"]))
+
+    return count(text)
+
+
 def _long_matches(texts: DataFrame, items: DataFrame, store: Warehouse, q: int, broadcast_grams: int) -> DataFrame:
     """(key, item_id, start, end, edits) of items with q-grams enough to be counted."""
     size, budget = F.col("size"), F.col("budget")
@@ -178,15 +245,19 @@ def _long_matches(texts: DataFrame, items: DataFrame, store: Warehouse, q: int,
     least, span = items.agg(F.min("needed"), F.max(size + 2 * budget)).first()
     if least is None:
         return texts.select("key", *[F.lit(0).alias(c) for c in ("item_id", "start", "end", "edits")]).limit(0)
-    grams = store.write(item_grams(items, q), "grams")
-    suspects = texts.withColumn("spots", crowded_grams(F.col("text"), _bitmap(grams), q, least, span)).where(F.size("spots") > 0)
-    suspects = store.write(suspects.dropDuplicates(["key"]), "suspects")
-    placed = sized_broadcast(grams.join(items.select("item", "budget", "needed"), "item"), broadcast_grams)
+    grams = store.write(item_grams(items, q), "grams").join(items.select("item", "budget", "needed"), "item")
     # Bands are two steps wide and begin at every step, so drifting by the budget stays within one.
-    band = F.floor((F.col("at") - F.col("offset")) / (budget + 1))
-    bands = suspects.select("key", F.inline("spots")).join(placed, "hash").select(
-        "key", "item", "needed", F.explode(F.array(band, band - 1)).alias("band")).groupBy("key", "item", "band").agg(
-        F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed")).where("n >= needed")
+    if fits_broadcast(grams, broadcast_grams):
+        found = counted_bands(F.col("text"), GramIndex.of(grams.toArrow()), q, least, span)
+        suspects = store.write(texts.withColumn("bands", found).where(F.size("bands") > 0).dropDuplicates(["key"]), "suspects")
+        bands = suspects.select("key", F.inline("bands"))
+    else:
+        found = crowded_grams(F.col("text"), _bitmap(grams), q, least, span)
+        suspects = store.write(texts.withColumn("spots", found).where(F.size("spots") > 0).dropDuplicates(["key"]), "suspects")
+        band = F.floor((F.col("at") - F.col("offset")) / (budget + 1))
+        bands = suspects.select("key", F.inline("spots")).join(grams, "hash").select(
+            "key", "item", "needed", F.explode(F.array(band, band - 1)).alias("band")).groupBy("key", "item", "band").agg(
+            F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed")).where("n >= needed")
     pairs = bands.groupBy("key", "item").agg(F.collect_list("band").alias("bands")).join(
         suspects.select("key", "text"), "key").join(items, "item")
     return pairs.select("key", "item_id", _aligned("text", "words", "budget", "bands").alias("m")).where(
@@ -210,7 +281,7 @@ def _short_matches(texts: DataFrame, items: DataFrame) -> DataFrame:
             for length in lengths:
                 for (start, _), (_, end) in zip(spans, spans[length - 1:]):
                     first.setdefault(text[start:end], start)
-            known = flagged(np.array([text_hash(w) for w in first], np.int64).view(np.uint64), flags) if first else ()
+            known = _may_be_known(np.array([text_hash(w) for w in first], np.int64).view(np.uint64), flags)
             out.append([{"words": w, "start": s} for (w, s), k in zip(first.items(), known) if k])
         return pa.array(out, pa.list_(pa.struct([("words", pa.string()), ("start", pa.int32())])))
 
