@@ -199,7 +199,8 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
 
     kept = documents.join(dropped, among(dropped), "left_anti")
     if not repeated.isEmpty():
-        once = documents.join(repeated, among(repeated), "left_semi").withColumn(
-            "_content", F.xxhash64("text")).dropDuplicates(["doc_id", "_content"]).drop("_content")
+        whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
+        once = documents.join(repeated, among(repeated), "left_semi").select(
+            whole, "doc_id", F.xxhash64("text").alias("content")).dropDuplicates(["doc_id", "content"]).select("document.*")
         kept = kept.join(repeated, among(repeated), "left_anti").union(once)
     return kept.select(*[f"`{c}`" for c in documents.columns])
