@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 
 import tiktoken
 
@@ -36,9 +35,3 @@ class ByteLevelBpe:
 
     def encode(self, text: str) -> bytes:
         return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
-
-
-@lru_cache(maxsize=1)
-def shared_encoder(tokenizer: str) -> ByteLevelBpe:
-    """An encoder that all tasks of a worker process use, since reading a vocabulary takes a while."""
-    return ByteLevelBpe(tokenizer)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareline.llm.bpe import shared_encoder
+from fareline.llm.bpe import ByteLevelBpe
 from fareline.sources.warehouse import Warehouse, shared_folder
 
 PIECES_TYPE = "array<struct<start:long,length:int,ids:binary>>"
@@ -37,7 +37,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 1024
 
     @F.arrow_udf(PIECES_TYPE)
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = shared_encoder(tokenizer)
+        bpe = ByteLevelBpe(tokenizer)  # goes with the task, as workers live on
         end = np.array([end_id], "<u4").tobytes()
         kind = pa.struct([("start", pa.int64()), ("length", pa.int32()), ("ids", pa.binary())])
         for texts in batches:
