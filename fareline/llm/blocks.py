@@ -14,10 +14,19 @@ from pyspark.sql import functions as F
 from fareline.operators.components import connected_components, with_least
 
 
-def count_blocks(members: DataFrame, group: list[str], size: int) -> DataFrame:
-    """``members`` with ``blocks``: how many blocks of about ``size`` members their group makes."""
-    counts = members.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("blocks"))
-    return members.join(counts, group)
+def with_size(rows: DataFrame, group: str, key: str) -> DataFrame:
+    """``rows`` with ``size``, the number of rows of their group.
+
+    The sizes of the thousand largest groups are broadcast and their rows
+    spread by ``key``, so that no task gets the whole of a large group.
+    """
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+    largest = sizes.orderBy(F.desc("_size")).limit(1000).select(group, F.col("_size").alias("_known"))
+    marked = rows.join(F.broadcast(largest), group, "left").withColumn(
+        "_spread", F.when(F.col("_known").isNull(), F.xxhash64(group)).otherwise(F.xxhash64(key)))
+    others = sizes.select(group, "_size", F.xxhash64(group).alias("_spread"))
+    return marked.join(others, [group, "_spread"], "left").select(
+        *rows.columns, F.coalesce("_known", "_size").alias("size"))
 
 
 def block_pairs(members: DataFrame) -> DataFrame:

@@ -4,13 +4,17 @@ Candidates come from a MinHash LSH forest.  Each tree orders the documents by
 a sequence of minima over their word n-grams; those with a common prefix lie
 together.  Matching starts from full sequences and shortens the prefix until
 a pair at the similarity threshold meets in some tree with the target
-probability.  Candidates are then compared exactly, each pair once.
+probability.  Documents that meet are compared by all their minima, which
+drops those that share a prefix by chance.  The others are grouped and
+compared exactly, each pair once.
 
 Documents with the same n-grams are one class and are compared as one.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -20,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.blocks import block_pairs, count_blocks, found_links, group_by_links
+from fareline.llm.blocks import block_pairs, found_links, group_by_links, with_size
 from fareline.operators.components import connected_components
 from fareline.sources.warehouse import Warehouse, shared_folder
 
@@ -72,17 +76,72 @@ def prefix_for_recall(similarity: float, trees: int, depth: int, recall: float)
     return depth
 
 
-def forest_candidates(classes: DataFrame, trees: int, depth: int, prefix: int) -> DataFrame:
-    """(a, b): links that connect all classes with a common prefix in some tree.
+def least_agreement(similarity: float, minima: int, missed: float = 1e-6) -> int:
+    """How many of its minima a pair of the given similarity has in common, but for a share of ``missed`` pairs."""
+    below = 0.0
+    for k in range(minima + 1):
+        below += math.comb(minima, k) * similarity ** k * (1 - similarity) ** (minima - k)
+        if below > missed:
+            return k
+    return minima
 
-    ``classes`` has key and signature, ``depth`` values for each tree.  Each
-    is linked with the first of those that share its prefix, not all with all.
+
+def alike(minima: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect all rows of a node with at least ``least`` equal minima.
+
+    Rows of a node lie together, from one of ``starts`` to the next.
+    """
+    ends = np.append(starts[1:], len(minima))
+    first = np.repeat(starts, ends - starts)
+    near = (minima == minima[first]).sum(axis=1) >= least
+    found = np.flatnonzero(near & (np.arange(len(minima)) != first))
+    a, b = [found], [first[found]]
+    for start in np.unique(first[~near]):  # some rows are unlike the first, but may be like others
+        rows = np.arange(start, ends[np.searchsorted(starts, start)])
+        ahead, free = rows[near[rows]][1:].tolist(), rows[~near[rows]]
+        values = minima[free]
+        while len(free):
+            if not ahead:
+                ahead, free, values = [free[0]], free[1:], values[1:]
+            at = ahead.pop()
+            hit = (values == minima[at]).sum(axis=1) >= least
+            if hit.any():
+                a.append(free[hit])
+                b.append(np.full(len(a[-1]), at))
+                ahead += free[hit].tolist()
+                free, values = free[~hit], values[~hit]
+    return np.concatenate(a), np.concatenate(b)
+
+
+def forest_links(classes: DataFrame, least: int, block: int) -> DataFrame:
+    """(a, b): links that connect all classes that meet in some tree and have ``least`` or more equal minima.
+
+    ``classes`` has key, labels (its node in each tree) and minima, a byte of
+    each.  Large nodes are compared by pairs of blocks of ``block`` classes.
     """
-    labels = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.struct(
-        t.alias("tree"), F.xxhash64(t, F.slice("signature", t * depth + 1, prefix)).alias("label")))
-    nodes = classes.select("key", F.inline(labels))
-    first = nodes.groupBy("tree", "label").agg(F.min("key").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return nodes.join(first, ["tree", "label"]).where("key != b").select(F.col("key").alias("a"), "b").distinct()
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []  # the last node may go on in the next batch
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                waiting.append(batch)
+            if not waiting:
+                return
+            rows = pa.Table.from_batches(waiting).combine_chunks()
+            places = np.stack([rows[c].to_numpy() for c in ("label", "left", "right")])
+            starts = np.flatnonzero(np.append(True, (places[:, 1:] != places[:, :-1]).any(axis=0)))
+            whole = len(rows) if batch is None else starts[-1]
+            waiting = rows.slice(whole).to_batches()
+            if whole:
+                values = b"".join(rows["minima"].slice(0, whole).to_pylist())
+                a, b = alike(np.frombuffer(values, np.uint8).reshape(whole, -1), starts[starts < whole], least)
+                keys = rows["key"].chunk(0)
+                yield pa.RecordBatch.from_arrays([keys.take(pa.array(a)), keys.take(pa.array(b))], ["a", "b"])
+
+    nodes = with_size(classes.select("key", F.explode("labels").alias("label")), "label", "key").where("size > 1")
+    met = nodes.select("key", "label", F.ceil(F.col("size") / block).cast("int").alias("blocks"))
+    places = ["label", "left", "right"]
+    return block_pairs(met.join(classes.select("key", "minima"), "key")).repartition(*places).sortWithinPartitions(
+        *places).select("key", "minima", *places).mapInArrow(links, "a binary, b binary").distinct()
 
 
 def compare_blocks(similarity: float):
@@ -98,12 +157,14 @@ def compare_blocks(similarity: float):
         order = np.argsort(columns[shared], kind="stable")
         rows, columns = rows[shared][order], (np.cumsum(seen > 1) - 1)[columns[shared][order]]
         common = np.zeros((len(sizes), len(sizes)), np.float32)
-        for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, 4096):
-            a, b = np.searchsorted(columns, [start, start + 4096])
+        for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, 2048):
+            a, b = np.searchsorted(columns, [start, start + 2048])
             part = np.zeros((len(sizes), 1 + columns[b - 1] - start), np.float32)
             part[rows[a:b], columns[a:b] - start] = 1
             common += part @ part.T
-        linked = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-3
+        linked = np.empty(common.shape, bool)
+        for i, shared in enumerate(common):
+            linked[i] = shared >= similarity * (sizes[i] + sizes - shared) - 1e-3
         np.fill_diagonal(linked, False)
         if group["left"][0].as_py() != group["right"][0].as_py():
             linked &= own[:, None] != own[None, :]  # a block's own pairs are compared where it meets itself
@@ -113,7 +174,7 @@ def compare_blocks(similarity: float):
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.8, recall: float = 0.9999,
-                    trees: int = 20, depth: int = 5, block: int = 1000) -> DataFrame:
+                    trees: int = 20, depth: int = 5, block: int = 1000, node_block: int = 5000) -> DataFrame:
     """Every document with its group of near duplicates.
 
     ``documents`` has doc_id and text.  Two documents are linked when their
@@ -123,36 +184,42 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     link with nothing.  Rows without an id are left out; a repeated id counts
     as many documents as it has rows.
     """
-    return _grouped(documents, words, similarity, recall, trees, depth, block).select(
+    return _grouped(documents, words, similarity, recall, trees, depth, block, node_block).select(
         F.col("id").alias("doc_id"), "n_links", "group_id")
 
 
 def _grouped(documents: DataFrame, words: int = 5, similarity: float = 0.8, recall: float = 0.9999,
-             trees: int = 20, depth: int = 5, block: int = 1000) -> DataFrame:
+             trees: int = 20, depth: int = 5, block: int = 1000, node_block: int = 5000) -> DataFrame:
     """(id, content, n_links, group_id, component) for every row with an id; content is a hash of its text."""
     spark = documents.sparkSession
     store = Warehouse(spark, f"{shared_folder(spark)}/near-duplicates/{uuid.uuid4().hex}")
+    prefix = prefix_for_recall(similarity, trees, depth, recall)
     factors = np.random.default_rng(5).integers(1 << 31, size=trees * depth, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, signatures = [], []
+            keys, labels, minima = [], [], []
             for t in batch["text"]:
                 grams = shingles(t.as_py(), words)
                 keys.append(fingerprint(grams) if len(grams) else None)
-                signatures.append(signature(grams, factors).view(np.int32) if len(grams) else None)
+                least = signature(grams, factors) if len(grams) else None
+                minima.append(None if least is None else least.astype(np.uint8).tobytes())
+                labels.append(None if least is None else [
+                    xxhash.xxh3_64_intdigest(values[:prefix].tobytes(), seed=tree) - (1 << 63)
+                    for tree, values in enumerate(least.reshape(trees, depth))])
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["content"], pa.array(keys, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))],
-                ["id", "content", "key", "signature"])
+                [batch["id"], batch["content"], pa.array(keys, pa.binary()), pa.array(labels, pa.list_(pa.int64())),
+                 pa.array(minima, pa.binary())], ["id", "content", "key", "labels", "minima"])
 
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "text")
     sketched = store.write(texts.withColumn("content", F.xxhash64("text")).mapInArrow(
-        sketch, "id long, content long, key binary, signature array<int>"), "sketched")
+        sketch, "id long, content long, key binary, labels array<long>, minima binary"), "sketched")
     classes = store.write(sketched.where("key IS NOT NULL").groupBy("key").agg(
-        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature")), "classes")
-    candidates = count_blocks(connected_components(forest_candidates(
-        classes, trees, depth, prefix_for_recall(similarity, trees, depth, recall))).withColumnRenamed("id", "key"),
-        ["component"], block)
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("labels").alias("labels"),
+        F.first("minima").alias("minima")), "classes")
+    groups = connected_components(forest_links(classes, least_agreement(similarity, trees * depth), node_block))
+    candidates = with_size(groups.withColumnRenamed("id", "key"), "component", "key").select(
+        "key", "component", F.ceil(F.col("size") / block).cast("int").alias("blocks"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
