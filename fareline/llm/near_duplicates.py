@@ -52,7 +52,7 @@ class _WordHashes(dict):
 
     def __missing__(self, word: str) -> int:
         h = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-        if len(self) < 100_000:
+        if len(self) < 5_000:
             self[word] = h
         return h
 
