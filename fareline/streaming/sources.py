@@ -24,9 +24,10 @@ from fareline.sources.warehouse import shared_folder
 def _file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if path.endswith(".parquet") and not any(ch in path for ch in "*?["):
-        # A single delivered file: watch its folder for files of that name.
-        folder, name = posixpath.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
+        # A table is delivered as one file or as a folder of files, and a stream takes
+        # a plain path for a folder.  A pattern that only this name matches covers both.
+        folder, name = posixpath.split(path)
+        return reader.parquet(posixpath.join(folder, f"[{name[0]}]{name[1:]}"))
     return reader.parquet(path)
 
 

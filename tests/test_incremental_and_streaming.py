@@ -11,6 +11,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from compare import diff
 from conftest import DATA_DIR
+from fareline import jobs
 from fareline.operators import audit, cleanse
 from fareline.plans.incremental import IncrementalLoad, TripStore, incremental_file_load
 from fareline.plans.tables import TripInputs, TripTables
@@ -152,3 +153,17 @@ def test_store_merge_is_idempotent(spark):
     store.merge(cleansed)
     same(store.stored("fct_trips"), batch(spark).fct)
     shutil.rmtree(wh.root)
+
+
+@pytest.mark.parametrize("name", ["stream_quality_counts"])
+def test_streams_read_tables_that_are_folders_of_files(spark, scratch, name):
+    for table in ("trips", "trips_legacy"):
+        rows = pq.read_table(f"{SOURCE}/{table}.parquet")
+        os.makedirs(f"{scratch}/{table}.parquet")
+        for part, start in enumerate((0, len(rows) // 2)):
+            pq.write_table(rows.slice(start, len(rows) // 2 + 1 if part else len(rows) // 2), f"{scratch}/{table}.parquet/part-{part}.parquet")
+    for table in ("taxi_zones", "payment_types", "rate_codes"):
+        shutil.copyfile(f"{SOURCE}/{table}.parquet", f"{scratch}/{table}.parquet")
+    job = getattr(jobs, name)
+    assert job(spark, SOURCE).count() > 0
+    same(job(spark, scratch), job(spark, SOURCE))
