@@ -155,7 +155,7 @@ def test_store_merge_is_idempotent(spark):
     shutil.rmtree(wh.root)
 
 
-@pytest.mark.parametrize("name", ["stream_quality_counts", "stream_rejected_rows"])
+@pytest.mark.parametrize("name", ["stream_quality_counts", "stream_rejected_rows", "stream_trips_by_time"])
 def test_streams_read_tables_that_are_folders_of_files(spark, scratch, name):
     for table in ("trips", "trips_legacy"):
         rows = pq.read_table(f"{SOURCE}/{table}.parquet")
