@@ -155,7 +155,8 @@ def test_store_merge_is_idempotent(spark):
     shutil.rmtree(wh.root)
 
 
-@pytest.mark.parametrize("name", ["stream_quality_counts", "stream_rejected_rows", "stream_trips_by_time"])
+@pytest.mark.parametrize("name", ["stream_quality_counts", "stream_rejected_rows", "stream_trips_by_time", "stream_zone_hour_counts",
+                                  "trip_stream_upsert", "stream_reversal_matches"])
 def test_streams_read_tables_that_are_folders_of_files(spark, scratch, name):
     for table in ("trips", "trips_legacy"):
         rows = pq.read_table(f"{SOURCE}/{table}.parquet")
