@@ -33,3 +33,9 @@ def test_discards_and_collisions_shuffle_only_keys_that_may_repeat(spark):
 def test_anomaly_scores_need_only_their_inputs(spark):
     fct = TripTables.in_folder(spark, FOLDER).fct
     assert trip_anomaly_scores(fct.select(*TRIP_KEY, *ANOMALY_INPUTS)).count() == fct.count()
+
+
+def test_store_shuffles_trips_without_their_ids(spark, scratch):
+    store = TripStore(spark, TripInputs.in_folder(FOLDER), Warehouse(spark, scratch))
+    above, below = plan(store._by_time(store.tables.deduped)).split("Exchange rangepartitioning", 1)
+    assert "md5(" in above and "md5(" not in below
