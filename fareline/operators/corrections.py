@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.config import DEFAULT_CONFIG, BuildConfig
 from fareline.functions.calendar import wall_clock_micros
 from fareline.operators import cleanse, dedupe
-from fareline.operators.joins import fits_broadcast
+from fareline.operators.key_filter import may_be_among
 from fareline.sources.trips import MONEY_COLUMNS, TRIP_KEY
 from fareline.sources.warehouse import shared_folder
 
@@ -50,18 +50,16 @@ def revenue_restatements(cleansed: DataFrame) -> DataFrame:
 def reversed_charges(staged: DataFrame, cfg: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
     """Fact trips whose total some delivered record of the same trip negates exactly, with the number of such records.
 
-    Reversals are few.  They are counted first, and where their keys are
-    proven few enough to be broadcast, only trips with one are deduplicated.
+    Reversals are few.  They are counted first, and only trips that may have
+    one are deduplicated.
     """
     reversals = staged.where("total_amount_usd < 0").groupBy(
         trip_key().alias("trip"), (-F.col("total_amount_usd")).cast("decimal(10,2)").alias("total_amount_usd")).agg(
         F.count(F.lit(1)).alias("reversal_rows"))
     shared_folder(staged.sparkSession)
     reversals = reversals.checkpoint()
-    cleansed, keys = cleanse.trips_cleansed(staged, cfg), reversals.select("trip").distinct()
-    if fits_broadcast(keys, cfg.broadcast_row_limit):
-        cleansed = cleansed.join(F.broadcast(keys), trip_key() == keys["trip"], "left_semi")
-    charged = dedupe.trips_deduped(cleansed).where("NOT is_suspect_row AND total_amount_usd > 0").select(
+    reversed_trips = may_be_among(reversals.select("trip.*"), TRIP_KEY)
+    charged = dedupe.kept_copies(cleanse.trips_cleansed(staged, cfg).where(reversed_trips)).where("NOT is_suspect_row AND total_amount_usd > 0").select(
         trip_key().alias("trip"), "payment_type", "total_amount_usd")
     return charged.join(reversals, ["trip", "total_amount_usd"]).select(
         "trip.*", "payment_type", "total_amount_usd", "reversal_rows")

@@ -39,3 +39,7 @@ def test_store_shuffles_trips_without_their_ids(spark, scratch):
     store = TripStore(spark, TripInputs.in_folder(FOLDER), Warehouse(spark, scratch))
     above, below = plan(store._by_time(store.tables.deduped)).split("Exchange rangepartitioning", 1)
     assert "md5(" in above and "md5(" not in below
+
+
+def test_reversals_pick_the_trips_to_deduplicate(spark):
+    assert "getbit" in plan(corrections.reversed_charges(TripTables.in_folder(spark, FOLDER).staged_trips))
