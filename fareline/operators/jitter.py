@@ -5,7 +5,7 @@ null equals a null) and both their pickup and their dropoff times differ by
 less than a second.  Clusters are the connected components of these links.
 
 Nearly all trips have no other of their route within a second, and are left out
-first.  Trips of one route whose pickups lie in one second, and their dropoffs too,
+first, most of them before anything but a hash is shuffled.  Trips of one route whose pickups lie in one second, and their dropoffs too,
 are all linked, so each is tied to the first of them.  Only times in
 neighbouring seconds are compared in pairs, each distinct pair of times once.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.calendar import wall_clock_micros
 from fareline.operators.components import connected_components
+from fareline.operators.key_filter import may_be_among, may_repeat
 from fareline.sources.trips import TRIP_KEY
 from fareline.sources.warehouse import shared_folder
 
@@ -27,8 +28,13 @@ SECOND = 1_000_000
 def _near_another(trips: DataFrame, tolerance_micros: int) -> DataFrame:
     """``trips`` without those whose pickup is far from any other of their route.
 
-    Neighbours are looked for within an hour; trips at its ends may have some beyond and stay.
+    Pickups that are close share a cell of at least one of two grids, shifted by half a cell.
+    Among trips that may share one, neighbours are looked for within an hour; trips at its
+    ends may have some beyond and stay.
     """
+    cells = trips.withColumns({f"cell_{shift}": F.floor((F.col("pu") + shift * tolerance_micros) / (2 * tolerance_micros))
+                               for shift in (0, 1)})
+    trips = cells.where(may_repeat(cells, ["route", "cell_0"]) | may_repeat(cells, ["route", "cell_1"])).select(*trips.columns)
     hour = 3600 * SECOND
     along = Window.partitionBy("route", F.floor(F.col("pu") / hour)).orderBy("pu")
     gap = F.least(F.col("pu") - F.lag("pu").over(along), F.lead("pu").over(along) - F.col("pu"),
@@ -66,8 +72,8 @@ def jitter_links(fct: DataFrame, tolerance_micros: int = SECOND) -> DataFrame:
 
 def jitter_duplicate_clusters(fct: DataFrame, tolerance_micros: int = SECOND) -> DataFrame:
     """Fact trips in clusters of two or more, with each cluster's first pickup and size."""
-    clusters = connected_components(jitter_links(fct, tolerance_micros))
-    trips = fct.select(F.col("trip_surrogate_id").alias("id"), *TRIP_KEY).join(clusters, "id")
+    clusters = connected_components(jitter_links(fct, tolerance_micros)).checkpoint()
+    trips = fct.select(F.col("trip_surrogate_id").alias("id"), *TRIP_KEY).where(may_be_among(clusters, ["id"])).join(clusters, "id")
     sized = trips.groupBy("component").agg(
         F.min("pickup_datetime").alias("cluster_first_pickup"), F.count(F.lit(1)).alias("cluster_size"))
     return trips.join(sized, "component").select(
@@ -81,8 +87,9 @@ def repeated_trips(trips: DataFrame, tolerance_micros: int = SECOND) -> DataFram
     cluster the copy from the greatest file stays, and of several the one with
     the earliest times.
     """
-    members = trips.withColumnRenamed("trip_surrogate_id", "id").join(
-        connected_components(jitter_links(trips, tolerance_micros)), "id").checkpoint()
+    clusters = connected_components(jitter_links(trips, tolerance_micros)).checkpoint()
+    members = trips.withColumnRenamed("trip_surrogate_id", "id").where(may_be_among(clusters, ["id"])).join(
+        clusters, "id").checkpoint()
     early = lambda c: -wall_clock_micros(c)
     stays = members.groupBy("component").agg(F.max(F.struct(
         "source_filename", early("pickup_datetime"), early("dropoff_datetime"), "id"))["id"].alias("stays"))

@@ -43,3 +43,9 @@ def test_store_shuffles_trips_without_their_ids(spark, scratch):
 
 def test_reversals_pick_the_trips_to_deduplicate(spark):
     assert "getbit" in plan(corrections.reversed_charges(TripTables.in_folder(spark, FOLDER).staged_trips))
+
+
+def test_trips_far_from_any_other_are_left_out_before_the_shuffle(spark):
+    second = 1_000_000
+    trips = spark.createDataFrame([(1, "a", 0), (2, "b", 2 * second - 1), (3, "b", 2 * second), (4, "c", 9 * second)], "id int, route string, pu long")
+    assert sorted(r["id"] for r in jitter._near_another(trips, second).collect()) == [2, 3]
