@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fareline.operators import jitter
+from fareline.operators.key_filter import may_be_among
 from fareline.plans.tables import TripTables
 from fareline.sources.trips import TRIP_KEY
 from fareline.sources.warehouse import Warehouse, shared_folder
@@ -20,7 +21,9 @@ def build_without_resends(tables: TripTables, warehouse: Warehouse) -> DataFrame
     """
     shared_folder(tables.spark)
     keys = tables.deduped.where("NOT is_suspect_row").select("trip_surrogate_id", *TRIP_KEY, "source_filename").checkpoint()
-    once = tables.fct.join(jitter.repeated_trips(keys), "trip_surrogate_id", "left_anti")
+    repeats = jitter.repeated_trips(keys).checkpoint()
+    suspected = may_be_among(repeats, ["trip_surrogate_id"])
+    once = tables.fct.where(~suspected).union(tables.fct.where(suspected).join(repeats, "trip_surrogate_id", "left_anti"))
     corrected = TripTables(tables.spark, tables.inputs, tables.cfg)
     corrected.fct = warehouse.write(once, "fct_trips")
     for name in MARTS:
