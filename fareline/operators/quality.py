@@ -32,6 +32,7 @@ from fareline.config import (
     BuildConfig,
 )
 from fareline.operators.joins import sized_broadcast
+from fareline.operators.key_filter import may_repeat
 from fareline.sources.trips import TRIP_KEY
 
 ERROR = "error"
@@ -92,11 +93,14 @@ def not_null_counts(df: DataFrame, table: str, columns: Sequence[str], severity:
                         for i, c in enumerate(columns)])
 
 
-def key_checks(df: DataFrame, table: str, column: str, severity: str = ERROR) -> DataFrame:
+def key_checks(df: DataFrame, table: str, column: str, severity: str = ERROR, stored: bool = False) -> DataFrame:
     """not_null (rows with a null) and unique (non-null values on more than one row).
 
-    One ``groupBy`` on the column serves both checks.
+    One ``groupBy`` on the column serves both checks.  With ``stored``, for large
+    tables that are cheap to read twice, only values that may repeat are shuffled.
     """
+    if stored:
+        df = df.where(F.col(column).isNull() | may_repeat(df, [column]))
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     agg = counts.agg(
         F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0)).alias("nulls"),

@@ -158,13 +158,13 @@ class TripBuild:
         self._publish("trips_cleansed")
         self._gate("trips_cleansed", lambda: checks.cleansed_checks(t))
         self._publish("trips_deduped")
-        self._gate("trips_deduped", lambda: [q.key_checks(t.deduped, "trips_deduped", "trip_surrogate_id")])
+        self._gate("trips_deduped", lambda: [q.key_checks(t.deduped, "trips_deduped", "trip_surrogate_id", stored=True)])
         self._publish("trips_enriched")
         self._gate_same_rows("trips_enriched", "trips_deduped")
         self._publish("fct_trips")
         if "dim_zone" in self.state.failed or "dim_zone" not in self.state.written:
             self.state.failed.add("fct_trips")
-        self._gate("fct_trips", lambda: checks.fact_checks(t))
+        self._gate("fct_trips", lambda: checks.fact_checks(t, stored=True))
         for mart in ("trips_by_time", "revenue_by_pickup_zone", "payment_type_behavior", "tip_rate_by_time"):
             self._publish(mart)
         if {"revenue_by_pickup_zone", "payment_type_behavior"} <= self.state.written.keys():

@@ -85,7 +85,7 @@ def silver_key_checks(t: TripTables) -> list[DataFrame]:
     ]
 
 
-def fact_checks(t: TripTables) -> list[DataFrame]:
+def fact_checks(t: TripTables, stored: bool = False) -> list[DataFrame]:
     fct = t.fct
     orphans = q.orphan_zone_references(fct, t.dim_zone, t.cfg)
     orphan_rows = [
@@ -97,7 +97,7 @@ def fact_checks(t: TripTables) -> list[DataFrame]:
         for role, col, sev in q.ZONE_ROLES
     ]
     return [
-        q.key_checks(fct, "fct_trips", "trip_surrogate_id"),
+        q.key_checks(fct, "fct_trips", "trip_surrogate_id", stored=stored),
         *orphan_rows,
         q.report_row("fct_trips", "total_amount_usd", "no_negative_revenue", q.WARN,
                      q.negative_revenue_trips(fct, t.cfg)),

@@ -49,3 +49,10 @@ def test_trips_far_from_any_other_are_left_out_before_the_shuffle(spark):
     second = 1_000_000
     trips = spark.createDataFrame([(1, "a", 0), (2, "b", 2 * second - 1), (3, "b", 2 * second), (4, "c", 9 * second)], "id int, route string, pu long")
     assert sorted(r["id"] for r in jitter._near_another(trips, second).collect()) == [2, 3]
+
+
+def test_key_checks_of_stored_tables_count_nulls_and_repeats(spark):
+    rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,), ("c",), ("c",), ("c",)], "id string")
+    checks = key_checks(rows, "made_up", "id", stored=True)
+    assert "getbit" in plan(checks)
+    assert {r["check_name"]: r["failures"] for r in checks.collect()} == {"not_null": 1, "unique": 2}
