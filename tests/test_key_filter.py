@@ -56,3 +56,8 @@ def test_key_checks_of_stored_tables_count_nulls_and_repeats(spark):
     checks = key_checks(rows, "made_up", "id", stored=True)
     assert "getbit" in plan(checks)
     assert {r["check_name"]: r["failures"] for r in checks.collect()} == {"not_null": 1, "unique": 2}
+
+
+@pytest.mark.parametrize("table", ["enriched", "fct"])
+def test_trips_with_a_key_of_their_own_are_not_sorted_by_it(spark, table):
+    assert "getbit" in plan(getattr(TripTables.in_folder(spark, FOLDER), table))
