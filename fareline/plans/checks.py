@@ -2,9 +2,9 @@
 
 The suite covers the raw code lists, the staged tables, the silver tables, the
 dimensions, the fact and the two keyed marts.  The report is a single plan:
-checks on the same table share its subplan, and Spark reuses the shuffle of a
-table that several checks read (``ReusedExchange``), so a report run computes
-the deduplicated trips once.
+checks on the same table share its subplan.  Many checks read the deduplicated
+trips or what follows from them, so large ones are stored first and given as
+``t.deduped``.
 """
 
 from __future__ import annotations
@@ -78,10 +78,10 @@ def cleansed_checks(t: TripTables) -> list[DataFrame]:
     return [ranges, collisions]
 
 
-def silver_key_checks(t: TripTables) -> list[DataFrame]:
+def silver_key_checks(t: TripTables, stored: bool = False) -> list[DataFrame]:
     return [
-        q.key_checks(t.deduped, "trips_deduped", "trip_surrogate_id"),
-        q.key_checks(t.enriched, "trips_enriched", "trip_surrogate_id"),
+        q.key_checks(t.deduped, "trips_deduped", "trip_surrogate_id", stored=stored),
+        q.key_checks(t.enriched, "trips_enriched", "trip_surrogate_id", stored=stored),
     ]
 
 
@@ -115,11 +115,14 @@ def mart_checks(t: TripTables) -> list[DataFrame]:
                           F.lit(q.ERROR).alias("severity"), "failures")]
 
 
-def quality_report(t: TripTables) -> DataFrame:
-    """Every check with its table, column, severity, failure count and status."""
+def quality_report(t: TripTables, stored: bool = False) -> DataFrame:
+    """Every check with its table, column, severity, failure count and status.
+
+    ``stored`` tells that the deduplicated trips are read from a table, so keys are checked by their hashes first.
+    """
     parts = [
         *code_list_checks(t), *staged_trip_checks(t), *sum(staged_lookup_checks(t).values(), []),
-        *dimension_checks(t), *cleansed_checks(t), *silver_key_checks(t), *fact_checks(t),
+        *dimension_checks(t), *cleansed_checks(t), *silver_key_checks(t, stored), *fact_checks(t, stored),
         *mart_checks(t),
     ]
     return q.with_status(q.union_checks(parts)).select(*REPORT_COLUMNS)

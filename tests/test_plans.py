@@ -3,6 +3,7 @@
 import re
 
 from conftest import DATA_DIR
+from fareline import jobs
 from fareline.operators import dedupe
 from fareline.plans.tables import TripTables
 
@@ -42,3 +43,7 @@ def test_range_partitioned_dedupe_needs_one_exchange(spark):
 def test_marts_aggregate_partially(spark):
     text = plan(TripTables.in_folder(spark, FOLDER).revenue_by_pickup_zone)
     assert "partial_count" in text or "partial_sum" in text
+
+
+def test_quality_report_deduplicates_trips_once(spark):
+    assert "row_number" not in plan(jobs.quality_report(spark, FOLDER))
