@@ -168,3 +168,11 @@ def test_streams_read_tables_that_are_folders_of_files(spark, scratch, name):
     job = getattr(jobs, name)
     assert job(spark, SOURCE).count() > 0
     same(job(spark, scratch), job(spark, SOURCE))
+
+
+def test_trip_ids_are_made_when_stored_trips_are_read(spark, scratch):
+    store = TripStore(spark, TripInputs.in_folder(SOURCE), Warehouse(spark, scratch))
+    store.merge(store.tables.cleansed, refresh=())
+    folder = next(path for (table, _), path in store.versions.current().items() if table == "trips_deduped")
+    assert "trip_surrogate_id" not in spark.read.parquet(folder).columns
+    same(store.stored("trips_deduped"), store.tables.deduped)
