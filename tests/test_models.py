@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from conftest import DATA_DIR
 from fareline import jobs
-from fareline.models.trips import hourly_zone_counts
+from fareline.models.trips import hourly_zone_counts, trip_anomaly_scores
 from fareline.plans.tables import TripTables
 from fareline.sources.trips import TRIP_KEY
 
@@ -68,3 +68,8 @@ def test_anomaly_scores_cover_every_trip_and_flag_multi_day_trips(spark, fact):
     long_trips = scores.join(fact.where(F.col("trip_duration_minutes") > 2 * 1440).select(*TRIP_KEY), list(TRIP_KEY))
     assert long_trips.count() > 0
     assert long_trips.where(~F.col("is_anomaly")).count() == 0
+
+
+def test_anomaly_scores_merge_no_more_summaries_than_twice_the_cores(spark, fact):
+    scores = trip_anomaly_scores(fact.repartition(100))
+    assert f"Coalesce {2 * spark.sparkContext.defaultParallelism}" in scores._jdf.queryExecution().executedPlan().toString()
