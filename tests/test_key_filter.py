@@ -1,10 +1,11 @@
 """Rows whose key matters elsewhere are found by hashes, so that only these are shuffled whole."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import DATA_DIR
 from fareline.models.trips import ANOMALY_INPUTS, trip_anomaly_scores
-from fareline.operators import corrections, dedupe, jitter
+from fareline.operators import corrections, dedupe, jitter, key_filter
 from fareline.operators.key_filter import may_be_among, may_repeat
 from fareline.operators.quality import key_checks
 from fareline.plans.incremental import TripStore
@@ -61,3 +62,10 @@ def test_key_checks_of_stored_tables_count_nulls_and_repeats(spark):
 @pytest.mark.parametrize("table", ["enriched", "fct"])
 def test_trips_with_a_key_of_their_own_are_not_sorted_by_it(spark, table):
     assert "getbit" in plan(getattr(TripTables.in_folder(spark, FOLDER), table))
+
+
+def test_map_is_built_once_for_all_places(spark):
+    rows = spark.createDataFrame([(1, "a")], "place int, value string")
+    places = rows.agg(key_filter._at(F.map_from_entries(F.collect_list(F.struct("place", "value"))), 3).alias("values"))
+    assert places.first()["values"] == [None, "a", None]
+    assert "element_at(map_from_entries" not in places._jdf.queryExecution().optimizedPlan().toString()
